@@ -1,0 +1,22 @@
+"""DuckDB SQL stating the exact result of jobs, used to test them.
+
+Each statement reads the tables as views named after them.  Jobs whose
+result SQL cannot state exactly (streams, processing-time columns,
+approximate sketches, open-ended analyses) have no entry.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    folder = resources.files("logwarden.plans") / "sql"
+    for entry in folder.iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return out
+
+
+ORACLE_SQL = _load()
