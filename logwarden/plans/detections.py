@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.operators import detections as rules
 from logwarden.operators.records import decode_events
 from logwarden.plans.common import log_records
+from logwarden.plans.sqltext import RECORD_FIELDS
 
 #: The record types and fields each rule reads.  Decoding per rule lets
 #: each scan skip, before the JSON parse, every message of other types.
@@ -67,3 +68,63 @@ def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert as the JSON message published to the alert topic."""
     return rules.encode_alerts(all_alerts_of(log_records(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) stating each rule's result over ``log_records``.
+
+
+_RULES_CTE = "WITH " + RECORD_FIELDS + r""",
+brute_force AS (
+  SELECT 'BRUTE_FORCE' AS alert_type, source_ip, window_start,
+         window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS failures,
+         coalesce(list_sort(list("user") FILTER (WHERE "user" IS NOT NULL)), []::VARCHAR[]) AS users_attempted
+  FROM (SELECT source_ip, "user",
+               make_timestamp((epoch_us(event_time) // 300000000) * 300000000) AS window_start
+        FROM records WHERE type = 'auth_failure' AND event_time IS NOT NULL)
+  GROUP BY source_ip, window_start
+  HAVING count(*) >= 5
+), privilege_escalation AS (
+  SELECT 'PRIV_ESCALATION' AS alert_type, l.agent_ip, l."user", l.source_ip, s.command,
+         l.event_time AS login_time, s.event_time AS sudo_time
+  FROM records l JOIN records s
+    ON l.agent_ip = s.agent_ip AND l."user" = s."user"
+   AND s.event_time > l.event_time AND s.event_time < l.event_time + INTERVAL 2 MINUTE
+  WHERE l.type = 'auth_success' AND s.type = 'sudo_command'
+), suspicious_ports AS (
+  SELECT 'SUSPICIOUS_PORT' AS alert_type, agent_ip, remote_address,
+         regexp_extract(remote_address, ':([^:]*)$', 1) AS suspicious_port, event_time
+  FROM records
+  WHERE type = 'network_connection' AND remote_address IS NOT NULL
+    AND strpos(remote_address, ':') > 0
+    AND regexp_extract(remote_address, ':([^:]*)$', 1)
+        IN ('22', '23', '3389', '5900', '445', '1433', '3306', '5432')
+), high_cpu AS (
+  SELECT 'HIGH_CPU' AS alert_type, agent_ip, command, cpu_p, event_time
+  FROM records WHERE type = 'process' AND cpu_p > 50
+), all_alerts AS (
+  SELECT alert_type, source_ip, window_start, window_end, failures, users_attempted,
+         NULL::VARCHAR AS agent_ip, NULL::VARCHAR AS "user", NULL::VARCHAR AS command,
+         NULL::TIMESTAMP AS login_time, NULL::TIMESTAMP AS sudo_time,
+         NULL::VARCHAR AS remote_address, NULL::VARCHAR AS suspicious_port,
+         NULL::FLOAT AS cpu_p, NULL::TIMESTAMP AS event_time
+  FROM brute_force
+  UNION ALL
+  SELECT alert_type, source_ip, NULL, NULL, NULL, NULL, agent_ip, "user", command,
+         login_time, sudo_time, NULL, NULL, NULL, NULL
+  FROM privilege_escalation
+  UNION ALL
+  SELECT alert_type, NULL, NULL, NULL, NULL, NULL, agent_ip, NULL, NULL, NULL, NULL,
+         remote_address, suspicious_port, NULL, event_time
+  FROM suspicious_ports
+  UNION ALL
+  SELECT alert_type, NULL, NULL, NULL, NULL, NULL, agent_ip, NULL, command, NULL, NULL,
+         NULL, NULL, cpu_p, event_time
+  FROM high_cpu
+)"""
+
+BRUTE_FORCE_SQL = _RULES_CTE + "\nSELECT * FROM brute_force"
+PRIVILEGE_ESCALATION_SQL = _RULES_CTE + "\nSELECT * FROM privilege_escalation"
+SUSPICIOUS_PORTS_SQL = _RULES_CTE + "\nSELECT * FROM suspicious_ports"
+HIGH_CPU_SQL = _RULES_CTE + "\nSELECT * FROM high_cpu"
+ALL_ALERTS_SQL = _RULES_CTE + "\nSELECT * FROM all_alerts"
+ALERT_COUNTS_SQL = _RULES_CTE + "\nSELECT alert_type, count(*) AS alerts FROM all_alerts GROUP BY alert_type"
