@@ -175,15 +175,21 @@ def malformed_records(raw: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("value")).alias("utf8_ok"))
 
 
-def last_wins(entries: Column) -> Column:
-    """Drop all but the last entry of each key from an array of (key, value).
-
-    JSON objects may repeat a key; readers keep its last value.  Sorting by
-    (key, position) puts the winner at the end of each run of equal keys.
-    """
+def sorted_entries(entries: Column) -> Column:
+    """Entries ``(key, value)`` as ``(key, pos, value)`` sorted by key, then position."""
     indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"),
                                                          e["value"].alias("value")))
-    ordered = F.array_sort(indexed)
+    return F.array_sort(indexed)
+
+
+def last_of_runs(ordered: Column) -> Column:
+    """Keep the last entry of each run of equal keys of a sorted entry array.
+
+    JSON objects may repeat a key and readers keep its last value; after
+    :func:`sorted_entries` the winner ends each run.  ``ordered`` must be a
+    column reference (for example the output of a generator), because the
+    lambda reads it once per element.
+    """
     n = F.size(ordered)
     kept = F.filter(ordered, lambda e, i: (i == n - 1) |
                     (F.element_at(ordered, i + 2)["key"] != e["key"]))
@@ -203,13 +209,16 @@ def parse_cpu_metrics(raw: DataFrame) -> DataFrame:
     fields = {"cpu_p": T.DoubleType(), "user_p": T.DoubleType(),
               "system_p": T.DoubleType(), "agent_ip": T.StringType(),
               "@timestamp": T.DoubleType()}
-    df = raw.where(may_hold_text(text, '"cpu_p"')).select(
-        "partition", "offset",
-        json_record(text, fields).alias(_REC),
-        F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_all"))
+    both = F.struct(json_record(text, fields).alias(_REC),
+                    F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_all"))
+    df = raw.where(may_hold_text(text, '"cpu_p"')).select("partition", "offset", F.inline(F.array(both)))
     df = df.where(F.col(_REC).getField("cpu_p").isNotNull()
                   & ~F.map_contains_key(F.col("_all"), "type"))
-    entries = last_wins(F.map_entries(F.col("_all")))
+    # The generator materialises the sorted entries once per row for the
+    # lambda below, which reads the array at every element.
+    df = df.select("partition", "offset", _REC,
+                   F.inline(F.array(F.struct(sorted_entries(F.map_entries(F.col("_all"))).alias("_sorted")))))
+    entries = last_of_runs(F.col("_sorted"))
     cores = F.filter(entries, lambda e: e["key"].rlike(CORE_KEY))
     cores = F.map_from_entries(F.transform(
         cores, lambda e: F.struct(e["key"].alias("key"), e["value"].try_cast("double").alias("value"))))
