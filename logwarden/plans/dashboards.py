@@ -10,7 +10,9 @@ from logwarden.operators import dashboards as ops
 from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_logs
 from logwarden.plans.common import log_records
-from logwarden.plans.detections import all_alerts_of
+from logwarden.plans.detections import all_alerts_of, _RULES_CTE
+from logwarden.plans.records import PARSE_CPU_METRICS_SQL
+from logwarden.plans.sqltext import RECORD_FIELDS
 
 
 def events_per_type_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,70 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = archive_documents(log_records(spark, data_dir))
     ts = lambda s: F.to_timestamp(F.lit(s), "yyyy-MM-dd'T'HH:mm:ssX")
     return search_logs(docs, SEARCH_TERMS, SEARCH_FIELDS, ts(SEARCH_SINCE), ts(SEARCH_UNTIL), 100)
+
+
+# Reference SQL (DuckDB) for the exact dashboard tables.
+
+def _bucket(col: str, seconds: int) -> str:
+    return f"make_timestamp((epoch_us({col}) // {seconds * 1000000}) * {seconds * 1000000})"
+
+
+EVENTS_PER_TYPE_MINUTE_SQL = "WITH " + RECORD_FIELDS + f"""
+SELECT {_bucket('event_time', 60)} AS bucket_start, type, count(*) AS events,
+       avg(CAST(cpu_p AS DOUBLE)) AS mean_cpu_p, max(cpu_p) AS max_cpu_p
+FROM records WHERE type IS NOT NULL AND event_time IS NOT NULL
+GROUP BY ALL"""
+
+HOST_CPU_PER_MINUTE_SQL = "WITH cpu AS (" + PARSE_CPU_METRICS_SQL + f""")
+SELECT agent_ip, {_bucket('at_time', 60)} AS bucket_start, count(*) AS samples,
+       avg(cpu_p) AS mean_cpu_p, max(cpu_p) AS max_cpu_p
+FROM cpu WHERE at_time IS NOT NULL GROUP BY ALL"""
+
+ALERTS_PER_RULE_HOUR_SQL = _RULES_CTE + f""", timed AS (
+  SELECT alert_type, CASE alert_type WHEN 'BRUTE_FORCE' THEN window_start
+                                     WHEN 'PRIV_ESCALATION' THEN sudo_time
+                                     ELSE event_time END AS t
+  FROM all_alerts
+)
+SELECT alert_type, {_bucket('t', 3600)} AS bucket_start, count(*) AS alerts
+FROM timed WHERE t IS NOT NULL GROUP BY ALL"""
+
+AUTH_FAILURES_PER_SOURCE_HOUR_SQL = "WITH " + RECORD_FIELDS + f"""
+SELECT source_ip, {_bucket('event_time', 3600)} AS bucket_start, count(*) AS failures,
+       count(DISTINCT agent_ip) AS agents
+FROM records WHERE type = 'auth_failure' AND event_time IS NOT NULL GROUP BY ALL"""
+
+DISK_USAGE_LATEST_SQL = "WITH " + RECORD_FIELDS + r"""
+SELECT agent_ip, mount, event_time, filesystem, size, used, available, use_percent
+FROM (SELECT *, row_number() OVER (PARTITION BY agent_ip, mount
+                                   ORDER BY event_time DESC, part DESC, off DESC) AS rn
+      FROM records
+      WHERE type = 'disk_usage' AND agent_ip IS NOT NULL AND mount IS NOT NULL
+        AND event_time IS NOT NULL)
+WHERE rn = 1"""
+
+MEMORY_USAGE_HOURLY_SQL = "WITH " + RECORD_FIELDS + f"""
+SELECT agent_ip, {_bucket('event_time', 3600)} AS bucket_start, count(*) AS samples,
+       avg(mem_used_percent) AS mean_used_percent, max(mem_used_percent) AS max_used_percent
+FROM records WHERE type = 'memory_detail' AND event_time IS NOT NULL GROUP BY ALL"""
+
+LOG_SEARCH_SQL = "WITH " + RECORD_FIELDS + r""", docs AS (
+  SELECT o.part, o.off, t.s AS doc,
+         json_extract_string(p.v[list_position(p.k, 'agent_ip')], '$') AS agent_ip,
+         p.v[list_position(p.k, '@timestamp')] AS at_j
+  FROM objects o JOIN raw_text t USING (part, off) JOIN pairs p USING (part, off)
+), timed AS (
+  SELECT *, CASE
+      WHEN json_type(at_j) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN make_timestamp(TRY_CAST(
+        CAST(TRY_CAST(json_extract_string(at_j, '$') AS DECIMAL(18, 6)) AS DECIMAL(38, 6)) * 1000000 AS BIGINT))
+      WHEN json_type(at_j) = 'VARCHAR' THEN TRY_CAST(json_extract_string(at_j, '$') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+    END AS at_time
+  FROM docs
+)
+SELECT part AS "partition", off AS "offset", at_time, doc
+FROM timed
+WHERE contains(lower(doc), 'auth_failure') AND contains(lower(doc), '203.0.113.66')
+  AND agent_ip = '10.250.0.1'
+  AND at_time >= TIMESTAMP '2026-03-03 00:00:00' AND at_time < TIMESTAMP '2026-03-05 00:00:00'
+ORDER BY at_time DESC, part, off
+LIMIT 100"""

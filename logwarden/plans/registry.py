@@ -65,3 +65,99 @@ def agent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator page: registry listing with status at the end of the week."""
     reg = updated_registry(spark, data_dir, until=_as_of())
     return ops.agent_dashboard(reg, _as_of())
+
+
+# Reference SQL (DuckDB) for the registry jobs.
+
+_EVENTS = r"""
+WITH req AS (
+  SELECT request_id, received_at AT TIME ZONE 'UTC' AS received_at, path,
+         regexp_extract(body, '(?s)^(\{.*\})', 1) AS x
+  FROM agent_requests
+), obj AS (
+  SELECT *, list_reverse(json_keys(x)) AS k, list_reverse(json_extract(x, '$.*')) AS v
+  FROM req
+  WHERE path IN ('/agent-register', '/agent-heartbeat') AND json_valid(x) AND json_type(x) = 'OBJECT'
+), events AS (
+  SELECT request_id AS seq,
+         CASE path WHEN '/agent-register' THEN 'register' ELSE 'heartbeat' END AS kind,
+         received_at,
+         json_extract_string(v[list_position(k, 'agent_ip')], '$') AS agent_ip,
+         json_extract_string(v[list_position(k, 'hostname')], '$') AS hostname,
+         json_extract_string(v[list_position(k, 'os')], '$') AS os,
+         json_extract_string(v[list_position(k, 'version')], '$') AS version,
+         json_extract_string(v[list_position(k, 'arch')], '$') AS arch
+  FROM obj
+), snap AS (
+  SELECT agent_ip, hostname, os, version, arch,
+         CAST(registeredAt AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS registered_at,
+         CAST(lastHeartbeat AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS last_heartbeat
+  FROM agent_registry WHERE agent_ip IS NOT NULL
+), regs AS (
+  SELECT * FROM events WHERE kind = 'register' AND agent_ip IS NOT NULL
+), first_reg AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agent_ip ORDER BY received_at, seq) AS rn
+                 FROM regs) WHERE rn = 1
+), reg_last AS (
+  SELECT agent_ip, max(received_at) AS t FROM regs GROUP BY agent_ip
+), hb_last AS (
+  SELECT agent_ip, max(received_at) AS t FROM events
+  WHERE kind = 'heartbeat' AND agent_ip IS NOT NULL GROUP BY agent_ip
+), all_last AS (
+  SELECT agent_ip, max(received_at) AS t FROM events WHERE agent_ip IS NOT NULL GROUP BY agent_ip
+), keyed AS (
+  SELECT agent_ip FROM snap UNION SELECT agent_ip FROM regs
+), folded AS (
+  SELECT keyed.agent_ip,
+         CASE WHEN snap.agent_ip IS NOT NULL THEN snap.hostname ELSE f.hostname END AS hostname,
+         CASE WHEN snap.agent_ip IS NOT NULL THEN snap.os ELSE f.os END AS os,
+         CASE WHEN snap.agent_ip IS NOT NULL THEN snap.version ELSE f.version END AS version,
+         CASE WHEN snap.agent_ip IS NOT NULL THEN snap.arch ELSE f.arch END AS arch,
+         CASE WHEN snap.agent_ip IS NOT NULL THEN snap.registered_at ELSE f.received_at END AS registered_at,
+         snap.last_heartbeat AS snap_last, r.t AS reg_t, a.t AS all_t
+  FROM keyed LEFT JOIN snap USING (agent_ip) LEFT JOIN first_reg f USING (agent_ip)
+       LEFT JOIN reg_last r USING (agent_ip) LEFT JOIN all_last a USING (agent_ip)
+)"""
+
+DECODE_AGENT_EVENTS_SQL = _EVENTS + "\nSELECT * FROM events"
+
+REGISTER_AGENTS_SQL = _EVENTS + r"""
+SELECT agent_ip, hostname, os, version, arch, registered_at,
+       list_max([snap_last, reg_t]) AS last_heartbeat
+FROM folded"""
+
+AGENT_REGISTRY_UPDATE_SQL = _EVENTS + r"""
+SELECT agent_ip, hostname, os, version, arch, registered_at,
+       list_max([snap_last, all_t]) AS last_heartbeat
+FROM folded"""
+
+APPLY_HEARTBEATS_SQL = _EVENTS + r"""
+SELECT snap.agent_ip, hostname, os, version, arch, registered_at,
+       list_max([last_heartbeat, hb_last.t]) AS last_heartbeat
+FROM snap LEFT JOIN hb_last USING (agent_ip)"""
+
+LIST_AGENTS_SQL = r"""
+SELECT id, hostname, concat_ws(' ', os, version) AS os_version, arch, agent_ip,
+       registeredAt, lastHeartbeat
+FROM agent_registry"""
+
+_AS_OF_EVENTS = _EVENTS.replace(
+    "FROM agent_requests",
+    "FROM agent_requests WHERE received_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00'")
+
+_STATUS = _AS_OF_EVENTS + r""", status AS (
+  SELECT *, list_max([snap_last, all_t]) AS last_heartbeat FROM folded
+)"""
+
+AGENT_STATUS_SQL = _STATUS + r"""
+SELECT agent_ip, last_heartbeat,
+       CASE WHEN TIMESTAMP '2026-03-09 00:00:00' - last_heartbeat <= INTERVAL 30 SECOND
+            THEN 'online' ELSE 'offline' END AS status
+FROM status"""
+
+AGENT_DASHBOARD_SQL = _STATUS + r"""
+SELECT hostname, concat_ws(' ', os, version) AS os_version, arch, agent_ip, registered_at,
+       last_heartbeat,
+       CASE WHEN TIMESTAMP '2026-03-09 00:00:00' - last_heartbeat <= INTERVAL 30 SECOND
+            THEN 'online' ELSE 'offline' END AS status
+FROM status"""
