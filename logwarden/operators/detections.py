@@ -22,7 +22,8 @@ DEFAULT_PORTS = (22, 23, 3389, 5900, 445, 1433, 3306, 5432)
 
 
 def brute_force(events: DataFrame, window: str = "5 minutes", threshold: int = 5,
-                watermark: str | None = None, streaming: bool = False) -> DataFrame:
+                watermark: str | None = None, streaming: bool = False,
+                typed: bool = True) -> DataFrame:
     """Source addresses with at least ``threshold`` failed logins in a window.
 
     Windows are tumbling, epoch-aligned and half-open.  The key is the source
@@ -33,9 +34,12 @@ def brute_force(events: DataFrame, window: str = "5 minutes", threshold: int = 5
     burst from one hot address collapses to one row per user before the
     shuffle, and the shuffle spreads that address over its users.  On a
     stream the rule is one watermarked aggregation emitted once per window.
+    ``typed=False`` takes ``events`` as failed logins already.
     """
     width = interval_seconds(window)
-    fails = events.where((F.col("type") == "auth_failure") & F.col("event_time").isNotNull())
+    fails = events.where(F.col("event_time").isNotNull())
+    if typed:
+        fails = fails.where(F.col("type") == "auth_failure")
     if watermark:
         fails = fails.withWatermark("event_time", watermark)
     if streaming:
@@ -170,8 +174,8 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Each alert as the one-line JSON message published to the alert topic.
+def alert_message():
+    """The JSON message of an alert row (a column over the shared alert columns).
 
     The object holds the alert's own rule columns in that rule's order; NULL
     fields are omitted and times are written in UTC with milliseconds.
@@ -182,4 +186,9 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
         js = F.to_json(F.struct(*cols), opts)
         value = F.when(F.col("alert_type") == rule, js) if value is None \
             else value.when(F.col("alert_type") == rule, js)
-    return alerts.select("alert_type", value.alias("value"))
+    return value
+
+
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Each alert as the one-line JSON message published to the alert topic."""
+    return alerts.select("alert_type", alert_message().alias("value"))

@@ -22,8 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's files as a stream; files added later arrive as new data."""
+    """Read a table's files as a stream; files added later arrive as new data.
+
+    A table stored as a folder of files is streamed as is; a table stored as
+    a single file is streamed from its folder with a file-name filter.
+    """
+    from logwarden.session import is_dir
+    path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
