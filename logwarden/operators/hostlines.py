@@ -102,26 +102,108 @@ def parse_agent_json(lines: DataFrame) -> DataFrame:
                      F.when(~F.col("_ok"), F.col("line")).alias("log"))
 
 
-def _auth(lines: DataFrame) -> DataFrame:
-    return _of_source(lines, "auth")
+# Each collector extraction is a *spec*: the rows it applies to and the
+# columns it extracts, as expressions over ``line`` (and ``_t``, the line's
+# tokens).  A parser applies one spec; the collector job applies all of them
+# in a single pass over the lines.
+
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_t", tokens(F.col("line")))
+
+
+def socket_process(line: Column) -> Column:
+    """The first quoted process name after ``users:((``, else empty."""
+    rest = text_after(line, "users:((")
+    return F.coalesce(F.split_part(rest, F.lit('"'), F.lit(2)), F.lit(""))
+
+
+def _meminfo_value(snapshot: Column, name: str) -> Column:
+    pattern = r"(?m)^" + name + r":\s*([0-9]+)"
+    return F.when(snapshot.rlike(pattern), F.regexp_extract(snapshot, pattern, 1)).try_cast("bigint")
+
+
+def _memory_columns() -> dict:
+    _LINE = F.col("line")
+    total = _meminfo_value(_LINE, "MemTotal")
+    avail = _meminfo_value(_LINE, "MemAvailable")
+    used = total - avail
+    return {"mem_total_kb": total, "mem_free_kb": _meminfo_value(_LINE, "MemFree"),
+            "mem_available_kb": avail, "mem_used_kb": used,
+            "mem_used_percent": F.when(total != 0, _truncating_div(used * 100, total)).try_cast("int")}
+
+
+def _truncating_div(a: Column, b: Column) -> Column:
+    """Integer division truncating toward zero, as the shell's ``$(( ))`` does."""
+    return F.call_function("div", a, b)
+
+
+#: Record types the collectors extract from host text.
+TYPED_SOURCES = ("auth_failure", "auth_success", "sudo_command", "process",
+                 "network_connection", "listening_port", "disk_usage", "memory_detail")
+
+#: The extractions that read the line's tokens.
+TOKENISED = ("process", "network_connection", "listening_port", "disk_usage")
+
+
+def specs() -> dict:
+    """type -> (condition on the source and line, extracted columns)."""
+    _LINE = F.col("line")
+    _TOK = F.col("_t")
+    _FAILED = _LINE.contains("Failed password")
+    _ACCEPTED = _LINE.contains("Accepted password")
+    return {
+    "auth_failure": (
+        (F.col("source") == "auth") & _FAILED,
+        {"user": word_after(_LINE, "for "), "source_ip": word_after(_LINE, "from "),
+         "port": word_after(_LINE, "port ", "[0-9]+").try_cast("int")}),
+    "auth_success": (
+        (F.col("source") == "auth") & ~_FAILED & _ACCEPTED,
+        {"user": word_after(_LINE, "for "), "source_ip": word_after(_LINE, "from ")}),
+    "sudo_command": (
+        (F.col("source") == "auth") & ~_FAILED & ~_ACCEPTED & _LINE.contains("sudo:"),
+        {"user": F.coalesce(word_after(_LINE, "sudo: "), F.lit("")),
+         "command": F.coalesce(text_after(_LINE, "COMMAND="), F.lit(""))}),
+    "process": (
+        (F.col("source") == "ps") & (F.size(_TOK) >= 2) & (token(_TOK, 2) != "PID"),
+        {"user": token(_TOK, 1), "pid": token(_TOK, 2).try_cast("int"),
+         "cpu_p": token(_TOK, 3).try_cast("float"), "mem_p": token(_TOK, 4).try_cast("float"),
+         "command": F.array_join(F.slice(_TOK, 11, 1 << 30), " ")}),
+    "network_connection": (
+        (F.col("source") == "ss") & _LINE.contains("ESTAB"),
+        {"protocol": token(_TOK, 1), "local_address": token(_TOK, 5),
+         "remote_address": token(_TOK, 6), "process": socket_process(_LINE),
+         "state": F.lit("established")}),
+    "listening_port": (
+        (F.col("source") == "ss") & _LINE.contains("LISTEN"),
+        {"protocol": token(_TOK, 1), "local_address": token(_TOK, 5),
+         "process": socket_process(_LINE)}),
+    "disk_usage": (
+        (F.col("source") == "df") & _LINE.startswith("/dev"),
+        {"filesystem": token(_TOK, 1), "size": token(_TOK, 2), "used": token(_TOK, 3),
+         "available": token(_TOK, 4),
+         "use_percent": F.replace(token(_TOK, 5), F.lit("%"), F.lit("")).try_cast("int"),
+         "mount": token(_TOK, 6)}),
+    "memory_detail": (F.col("source") == "meminfo", _memory_columns()),
+    }
+
+
+def _apply(lines: DataFrame, type_name: str) -> DataFrame:
+    cond, cols = specs()[type_name]
+    # The source test does not read the tokens, so the optimizer applies it
+    # first and only the lines of that source are tokenised.
+    df = _with_tokens(lines).where(cond) if type_name in TOKENISED else lines.where(cond)
+    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
+                     *[c.alias(k) for k, c in cols.items()])
 
 
 def parse_auth_failures(lines: DataFrame) -> DataFrame:
     """Failed password logins: user, source address and port."""
-    df = _auth(lines).where(F.col("line").contains("Failed password"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     word_after(F.col("line"), "for ").alias("user"),
-                     word_after(F.col("line"), "from ").alias("source_ip"),
-                     word_after(F.col("line"), "port ", "[0-9]+").try_cast("int").alias("port"))
+    return _apply(lines, "auth_failure")
 
 
 def parse_auth_successes(lines: DataFrame) -> DataFrame:
     """Password logins (key logins are not seen): user and source address."""
-    df = _auth(lines).where(~F.col("line").contains("Failed password")
-                            & F.col("line").contains("Accepted password"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     word_after(F.col("line"), "for ").alias("user"),
-                     word_after(F.col("line"), "from ").alias("source_ip"))
+    return _apply(lines, "auth_success")
 
 
 def parse_sudo_commands(lines: DataFrame) -> DataFrame:
@@ -130,12 +212,7 @@ def parse_sudo_commands(lines: DataFrame) -> DataFrame:
     Padded names give an empty user and lines without a command an empty
     command, as the collectors produce them.
     """
-    line = F.col("line")
-    df = _auth(lines).where(~line.contains("Failed password") & ~line.contains("Accepted password")
-                            & line.contains("sudo:"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     F.coalesce(word_after(line, "sudo: "), F.lit("")).alias("user"),
-                     F.coalesce(text_after(line, "COMMAND="), F.lit("")).alias("command"))
+    return _apply(lines, "sudo_command")
 
 
 def parse_processes(lines: DataFrame) -> DataFrame:
@@ -144,73 +221,27 @@ def parse_processes(lines: DataFrame) -> DataFrame:
     Header and blank rows give nothing; the command is tokens 11 onward
     joined by single spaces.
     """
-    df = _of_source(lines, "ps").select("agent_ip", "collected_at", tokens(F.col("line")).alias("t"))
-    df = df.where((F.size("t") >= 2) & (token(F.col("t"), 2) != "PID"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     token(F.col("t"), 1).alias("user"),
-                     token(F.col("t"), 2).try_cast("int").alias("pid"),
-                     token(F.col("t"), 3).try_cast("float").alias("cpu_p"),
-                     token(F.col("t"), 4).try_cast("float").alias("mem_p"),
-                     F.array_join(F.slice(F.col("t"), 11, 1 << 30), " ").alias("command"))
-
-
-def socket_process(line: Column) -> Column:
-    """The first quoted process name after ``users:((``, else empty."""
-    rest = text_after(line, "users:((")
-    return F.coalesce(F.split_part(rest, F.lit('"'), F.lit(2)), F.lit(""))
+    return _apply(lines, "process")
 
 
 def parse_connections(lines: DataFrame) -> DataFrame:
     """Established ``ss`` rows: protocol, local and remote address, process."""
-    df = _of_source(lines, "ss").where(F.col("line").contains("ESTAB"))
-    t = tokens(F.col("line"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     token(t, 1).alias("protocol"), token(t, 5).alias("local_address"),
-                     token(t, 6).alias("remote_address"),
-                     socket_process(F.col("line")).alias("process"),
-                     F.lit("established").alias("state"))
+    return _apply(lines, "network_connection")
 
 
 def parse_listening_ports(lines: DataFrame) -> DataFrame:
     """Listening ``ss`` rows: protocol, local address, process."""
-    df = _of_source(lines, "ss").where(F.col("line").contains("LISTEN"))
-    t = tokens(F.col("line"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     token(t, 1).alias("protocol"), token(t, 5).alias("local_address"),
-                     socket_process(F.col("line")).alias("process"))
+    return _apply(lines, "listening_port")
 
 
 def parse_disk_usage(lines: DataFrame) -> DataFrame:
     """``df -h`` rows of block devices; sizes stay text, mount is token 6."""
-    df = _of_source(lines, "df").where(F.col("line").startswith("/dev"))
-    t = tokens(F.col("line"))
-    return df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                     token(t, 1).alias("filesystem"), token(t, 2).alias("size"),
-                     token(t, 3).alias("used"), token(t, 4).alias("available"),
-                     F.replace(token(t, 5), F.lit("%"), F.lit("")).try_cast("int").alias("use_percent"),
-                     token(t, 6).alias("mount"))
-
-
-def _meminfo_value(snapshot: Column, name: str) -> Column:
-    pattern = r"(?m)^" + name + r":\s*([0-9]+)"
-    return F.when(snapshot.rlike(pattern), F.regexp_extract(snapshot, pattern, 1)).try_cast("bigint")
+    return _apply(lines, "disk_usage")
 
 
 def parse_memory(lines: DataFrame) -> DataFrame:
     """Meminfo snapshots: used = total - available; percent truncated."""
-    df = _of_source(lines, "meminfo")
-    total = _meminfo_value(F.col("line"), "MemTotal")
-    free = _meminfo_value(F.col("line"), "MemFree")
-    avail = _meminfo_value(F.col("line"), "MemAvailable")
-    df = df.select("agent_ip", F.col("collected_at").alias("event_time"),
-                   total.alias("mem_total_kb"), free.alias("mem_free_kb"),
-                   avail.alias("mem_available_kb"))
-    used = F.col("mem_total_kb") - F.col("mem_available_kb")
-    # ``div`` is integral division truncating toward zero, as the shell does.
-    pct = F.when(F.col("mem_total_kb") != 0,
-                 F.expr("(mem_used_kb * 100) div mem_total_kb"))
-    return df.withColumn("mem_used_kb", used) \
-             .withColumn("mem_used_percent", pct.try_cast("int"))
+    return _apply(lines, "memory_detail")
 
 
 def enrich_host(df: DataFrame, agent_ip: Column | str | None = None,

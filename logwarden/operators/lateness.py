@@ -1,0 +1,67 @@
+"""Which rows a watermarked stream drops as late.
+
+A streaming query triggered every ``trigger`` reads the messages that arrived
+since the previous trigger; its watermark for a micro-batch is the latest
+event time seen in earlier micro-batches minus the delay.  This report
+replays that schedule over a stored topic, using the broker's append time as
+the arrival time, and lists the rows the two stateful rules would drop:
+
+* brute force: a failed login whose window already closed (window end at or
+  before the watermark);
+* login-then-sudo: a login that can no longer meet a future sudo (login time
+  plus the range at or before the watermark), or a sudo at or before it.
+
+The per-micro-batch table has one row per trigger interval with data, so its
+size is bounded by the time span divided by the trigger, not by the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from logwarden.functions import bucket_start, interval_seconds
+
+LATE_COLUMNS = ["rule", "partition", "offset", "type", "agent_ip", "event_time",
+                "arrived_at", "watermark"]
+
+
+def _watermarks(rows: DataFrame, sides: dict[str, str], delay: int) -> DataFrame:
+    """Watermark in force at each micro-batch: min over the sides that have data
+    of (latest earlier event time of that side - delay)."""
+    per_batch = rows.groupBy("batch").agg(*[
+        F.max(F.when(F.col("type") == t, F.col("event_time"))).alias(side)
+        for side, t in sides.items()])
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = [F.max(side).over(earlier) for side in sides]
+    wm = F.least(*marks) if len(marks) > 1 else marks[0]
+    return per_batch.select("batch", (wm - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
+
+
+def late_rows(events: DataFrame, trigger: str = "30 seconds", watermark: str = "10 minutes",
+              window: str = "5 minutes", within: str = "2 minutes") -> DataFrame:
+    """Rows the brute-force and login-then-sudo streams drop as late.
+
+    ``events`` are decoded events with ``partition, offset, type, agent_ip,
+    user, event_time`` and the arrival time ``arrived_at``.
+    """
+    step, delay = interval_seconds(trigger), interval_seconds(watermark)
+    width, rng = interval_seconds(window), interval_seconds(within)
+    timed = events.where(F.col("event_time").isNotNull() & F.col("arrived_at").isNotNull()) \
+                  .withColumn("batch", bucket_start(F.col("arrived_at"), step))
+
+    fails = timed.where(F.col("type") == "auth_failure")
+    bf = fails.join(_watermarks(fails, {"fails": "auth_failure"}, delay), "batch")
+    window_end = bucket_start(F.col("event_time"), width) + F.expr(f"INTERVAL {width} SECONDS")
+    bf = bf.where(window_end <= F.col("watermark")).withColumn("rule", F.lit("BRUTE_FORCE"))
+
+    pairs = timed.where(F.col("type").isin("auth_success", "sudo_command")
+                        & F.col("agent_ip").isNotNull() & F.col("user").isNotNull())
+    pe = pairs.join(_watermarks(pairs, {"logins": "auth_success", "sudos": "sudo_command"}, delay),
+                    "batch")
+    login_late = (F.col("type") == "auth_success") & \
+        (F.col("event_time") + F.expr(f"INTERVAL {rng} SECONDS") <= F.col("watermark"))
+    sudo_late = (F.col("type") == "sudo_command") & (F.col("event_time") <= F.col("watermark"))
+    pe = pe.where(login_late | sudo_late).withColumn("rule", F.lit("PRIV_ESCALATION"))
+    return bf.select(*LATE_COLUMNS).unionByName(pe.select(*LATE_COLUMNS))

@@ -73,24 +73,26 @@ def events_of(df: DataFrame, *types: str) -> DataFrame:
 
 def decode_events(raw: DataFrame, types: Sequence[str] | None = None,
                   fields: Sequence[str] | None = None, fallback: bool = True,
-                  extra: Mapping[str, T.DataType] | None = None) -> DataFrame:
+                  extra: Mapping[str, T.DataType] | None = None,
+                  keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Flat typed event rows with ``event_time``, untyped records dropped.
 
     ``types`` optionally narrows the result to those exact type values, which
     lets the scan skip most messages before parsing.  ``fields`` optionally
-    narrows the event fields read; ``extra`` reads further fields by type.
+    narrows the event fields read; ``extra`` reads further fields by type;
+    ``keep`` names the message columns carried through.
     """
     wanted = list(fields) if fields is not None else [
         c for c in EVENT_COLUMNS if c in EVENT_FIELDS]
     spec = {k: EVENT_FIELDS[k] for k in ("type", "timestamp", "@timestamp")}
     spec.update({k: EVENT_FIELDS[k] for k in wanted})
     spec.update(extra or {})
-    df = parse_records(raw, spec, types=types)
+    df = parse_records(raw, spec, types=types, keep=keep)
     df = typed_events(df)
     if types:
         df = events_of(df, *types)
     df = with_event_time(df, fallback)
-    out = ["partition", "offset"] + [c for c in EVENT_COLUMNS if c in wanted or c == "type"]
+    out = list(keep) + [c for c in EVENT_COLUMNS if (c in wanted or c == "type") and c not in keep]
     out += [k for k in (extra or {}) if k not in out]
     return df.select(*out, "event_time")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import detections as rules
+from logwarden.operators import collector
 from logwarden.operators import hostlines as ops
 from logwarden.plans.common import host_lines
 from logwarden.plans.sqltext import HOST_TOKENS
@@ -76,6 +77,11 @@ def enrich_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_records(host_lines(spark, data_dir))
 
 
+def host_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector job: all host text as typed JSON records on the raw topic."""
+    return collector.to_topic(collector.host_records(host_lines(spark, data_dir)))
+
+
 def _as_events(df: DataFrame, type_name: str) -> DataFrame:
     return df.withColumn("type", F.lit(type_name))
 
