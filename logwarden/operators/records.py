@@ -202,34 +202,50 @@ def last_of_runs(ordered: Column) -> Column:
 CORE_KEY = r"^cpu[0-9]+\.p_(cpu|user|system)$"
 
 
-def parse_cpu_metrics(raw: DataFrame) -> DataFrame:
-    """Typed host CPU samples: records with no ``type`` and a numeric ``cpu_p``.
+def has_key(text: Column, key: str) -> Column:
+    """Whether a JSON object's top level holds ``key``.
 
-    Per-core values keep their dotted keys in a map; totals may exceed 100.
+    Only text that shows the quoted key (or a ``\\u`` escape) can hold it;
+    just those rows pay for listing the object's keys.
+    """
+    return F.when(may_hold_text(text, json.dumps(key)),
+                  F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))) \
+            .otherwise(F.lit(False))
+
+
+def epoch_seconds_double(seconds: Column) -> Column:
+    """Epoch seconds given as a double, to the nearest microsecond."""
+    return F.timestamp_micros(F.round(seconds * F.lit(1000000)).try_cast("bigint"))
+
+
+def parse_cpu_metrics(raw: DataFrame, cores: bool = True) -> DataFrame:
+    """Typed host CPU samples: records with no ``type`` key and a numeric ``cpu_p``.
+
+    Per-core values keep their dotted keys in a map (``cores=False`` skips
+    building it when only the totals are needed); totals may exceed 100.
     """
     text = utf8_text(F.col("value"))
     fields = {"cpu_p": T.DoubleType(), "user_p": T.DoubleType(),
               "system_p": T.DoubleType(), "agent_ip": T.StringType(),
               "@timestamp": T.DoubleType()}
-    both = F.struct(json_record(text, fields).alias(_REC),
-                    F.from_json(text, T.MapType(T.StringType(), T.StringType())).alias("_all"))
-    df = raw.where(may_hold_text(text, '"cpu_p"')).select("partition", "offset", F.inline(F.array(both)))
-    df = df.where(F.col(_REC).getField("cpu_p").isNotNull()
-                  & ~F.map_contains_key(F.col("_all"), "type"))
-    # The generator materialises the sorted entries once per row for the
-    # lambda below, which reads the array at every element.
-    df = df.select("partition", "offset", _REC,
-                   F.inline(F.array(F.struct(sorted_entries(F.map_entries(F.col("_all"))).alias("_sorted")))))
-    entries = last_of_runs(F.col("_sorted"))
-    cores = F.filter(entries, lambda e: e["key"].rlike(CORE_KEY))
-    cores = F.map_from_entries(F.transform(
-        cores, lambda e: F.struct(e["key"].alias("key"), e["value"].try_cast("double").alias("value"))))
-    at_text = F.element_at(F.map_from_entries(
-        F.filter(entries, lambda e: e["key"] == "@timestamp")), F.lit("@timestamp"))
-    at_time = F.when(F.col(_REC).getField("@timestamp").isNotNull(),
-                     epoch_seconds(at_text.try_cast(EPOCH)))
-    rec = F.col(_REC)
-    return df.select("partition", "offset", rec.getField("agent_ip").alias("agent_ip"),
-                     at_time.alias("at_time"), rec.getField("cpu_p").alias("cpu_p"),
-                     rec.getField("user_p").alias("user_p"),
-                     rec.getField("system_p").alias("system_p"), cores.alias("cores"))
+    df = raw.where(may_hold_text(text, '"cpu_p"')).select(
+        "partition", "offset", "value", F.inline(F.array(json_record(text, fields))))
+    df = df.where(F.col("cpu_p").isNotNull() & ~has_key(utf8_text(F.col("value")), "type"))
+    df = df.withColumn("at_time", epoch_seconds_double(F.col("`@timestamp`")))
+    out = ["partition", "offset", "agent_ip", "at_time", "cpu_p", "user_p", "system_p"]
+    if not cores:
+        return df.select(*out)
+    # The generator materialises the parsed object once per row, as the
+    # expressions below read it several times.
+    all_keys = F.from_json(utf8_text(F.col("value")), T.MapType(T.StringType(), T.StringType()))
+    df = df.select(*out, F.inline(F.array(F.struct(all_keys.alias("_all")))))
+    m = F.col("_all")
+    core_value = lambda k, v: k.rlike(CORE_KEY) & v.rlike(JSON_NUMBER)
+    # Without repeated keys one filter pass suffices; objects that repeat a
+    # key (rare) keep each key's last value.
+    unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+    fast = F.map_filter(m, core_value)
+    exact = F.map_from_entries(F.filter(last_of_runs(sorted_entries(F.map_entries(m))),
+                                        lambda e: core_value(e["key"], e["value"])))
+    per_core = F.when(unique, fast).otherwise(exact).cast("map<string,double>")
+    return df.select(*out, per_core.alias("cores"))

@@ -23,7 +23,7 @@ def events_per_type_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_cpu_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host CPU samples per agent and minute."""
-    return ops.host_cpu_per_minute(parse_cpu_metrics(log_records(spark, data_dir)))
+    return ops.host_cpu_per_minute(parse_cpu_metrics(log_records(spark, data_dir), cores=False))
 
 
 def alerts_per_rule_hour(spark: SparkSession, data_dir: str) -> DataFrame:
