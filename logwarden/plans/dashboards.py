@@ -10,7 +10,7 @@ from logwarden.operators import dashboards as ops
 from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_logs
 from logwarden.plans.common import log_records
-from logwarden.plans.detections import all_alerts_of, _RULES_CTE
+from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
 from logwarden.plans.sqltext import RECORD_FIELDS
 
@@ -28,7 +28,7 @@ def host_cpu_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_per_rule_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per rule and hour."""
-    return ops.alerts_per_rule_hour(all_alerts_of(log_records(spark, data_dir)))
+    return ops.alerts_per_rule_hour(topic_alerts(spark, data_dir))
 
 
 def auth_failures_per_source_hour(spark: SparkSession, data_dir: str) -> DataFrame:

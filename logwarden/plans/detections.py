@@ -8,6 +8,8 @@ from logwarden.operators import detections as rules
 from logwarden.operators.records import decode_events
 from logwarden.plans.common import log_records
 from logwarden.plans.sqltext import RECORD_FIELDS
+from logwarden.session import stage, total_bytes
+from logwarden.sources.tables import table_path
 
 #: The record types and fields each rule reads.  Decoding per rule lets
 #: each scan skip, before the JSON parse, every message of other types.
@@ -30,19 +32,55 @@ def rule_alerts(raw: DataFrame, rule: str) -> DataFrame:
     return rules.DEFAULT_RULES[rule](rule_events(raw, rule))
 
 
-def all_alerts_of(raw: DataFrame) -> DataFrame:
-    """All four rules' alerts over a raw topic table (UNION ALL)."""
+#: Raw topic size from which the rules' events are decoded once and staged.
+STAGE_MIN_BYTES = 1 << 30
+
+
+def staged_events(raw: DataFrame, rule_names=tuple(RULE_INPUTS)) -> DataFrame:
+    """The events of several rules, decoded in one scan and written once.
+
+    Each rule branch then reads this small columnar stage instead of
+    scanning and parsing the raw topic again, and the lineage is cut there.
+    """
+    types = sorted({t for r in rule_names for t in RULE_INPUTS[r][0]})
+    fields = sorted({f for r in rule_names for f in RULE_INPUTS[r][1]})
+    return stage(decode_events(raw, types=types, fields=fields), "decoded-events")
+
+
+def all_alerts_of(raw: DataFrame, staged: bool = False) -> DataFrame:
+    """All four rules' alerts over a raw topic table (UNION ALL).
+
+    ``staged=True`` decodes the four rules' events in one scan and stages
+    them; otherwise each rule scans the topic, skipping other record types
+    before parsing, which is cheaper while the topic is small.
+    """
+    if staged:
+        events = staged_events(raw)
+        return rules.union_alerts(*[rule(events) for rule in rules.DEFAULT_RULES.values()])
     return rules.union_alerts(*[rule_alerts(raw, r) for r in rules.DEFAULT_RULES])
 
 
+def topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts of the stored topic, staging the decode for a large topic."""
+    big = total_bytes(spark, table_path(data_dir, "log_records")) >= STAGE_MIN_BYTES
+    return all_alerts_of(log_records(spark, data_dir), staged=big)
+
+
 def brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source addresses with at least five failed logins in one five-minute window."""
     return rule_alerts(log_records(spark, data_dir), "BRUTE_FORCE")
 
 
 def privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sudo within two minutes after a password login by the same user and host."""
-    return rule_alerts(log_records(spark, data_dir), "PRIV_ESCALATION")
+    """Every sudo within two minutes after a password login by the same user and host.
+
+    On a large topic, logins and sudos are decoded in one scan and staged,
+    so the self-join reads the raw topic once.
+    """
+    raw = log_records(spark, data_dir)
+    if total_bytes(spark, table_path(data_dir, "log_records")) >= STAGE_MIN_BYTES:
+        return rules.privilege_escalation(staged_events(raw, ["PRIV_ESCALATION"]))
+    return rule_alerts(raw, "PRIV_ESCALATION")
 
 
 def suspicious_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +95,17 @@ def high_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules' alerts in one table of shared, nullable columns."""
-    return all_alerts_of(log_records(spark, data_dir))
+    return topic_alerts(spark, data_dir)
 
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised by each rule over the whole topic."""
-    return rules.alert_counts(all_alerts_of(log_records(spark, data_dir)))
+    return rules.alert_counts(topic_alerts(spark, data_dir))
 
 
 def encode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert as the JSON message published to the alert topic."""
-    return rules.encode_alerts(all_alerts_of(log_records(spark, data_dir)))
+    return rules.encode_alerts(topic_alerts(spark, data_dir))
 
 
 # Reference SQL (DuckDB) stating each rule's result over ``log_records``.

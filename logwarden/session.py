@@ -107,3 +107,25 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on its file system."""
     fs, p = _fs_status(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet under the shared work folder and read it back.
+
+    Used where several branches of a plan read the same derived rows: each
+    branch then scans the (small, columnar) stage instead of recomputing it
+    from the raw input, and the lineage is cut at the stage, so a lost
+    executor never forces a rerun of the raw scan.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (a file or a folder), from file metadata."""
+    fs, p = _fs_status(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

@@ -1,0 +1,12 @@
+"""Staging the decoded events gives the same alerts as scanning per rule."""
+
+from logwarden.plans import detections
+from logwarden.plans.common import log_records
+from tests.oracle import spark_rows
+
+
+def test_staged_and_direct_alerts_agree(spark, data_root):
+    raw = log_records(spark, f"{data_root}/sf0.01")
+    direct = detections.all_alerts_of(raw, staged=False)
+    staged = detections.all_alerts_of(raw, staged=True)
+    assert spark_rows(direct, direct.columns) == spark_rows(staged, direct.columns)
