@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logwarden.schemas import (
     AGENT_REGISTRY_TEXT, AGENT_REQUESTS, HOST_LINES, RAW_TOPIC,
 )
-from logwarden.sources.tables import read_table
+from logwarden.session import stage, total_bytes
+from logwarden.sources.tables import read_table, table_path
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +29,24 @@ def agent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry snapshot (text form)."""
     return read_table(spark, data_dir, "agent_registry", AGENT_REGISTRY_TEXT)
+
+
+#: Input size from which a derived table read by several plan branches is
+#: written once (staged) rather than recomputed by each branch.
+STAGE_MIN_BYTES = 1 << 30
+
+
+def stage_if_large(df: DataFrame, spark: SparkSession, data_dir: str, table: str,
+                   name: str) -> DataFrame:
+    """Stage ``df`` when the table it derives from is large.
+
+    Below the threshold, recomputing the derived rows in each branch costs
+    less than a separate write job; above it, one scan of the source and a
+    small columnar stage beat repeated scans of the source.
+    """
+    return stage(df, name) if is_large(spark, data_dir, table) else df
+
+
+def is_large(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a stored table reaches :data:`STAGE_MIN_BYTES`."""
+    return total_bytes(spark, table_path(data_dir, table)) >= STAGE_MIN_BYTES

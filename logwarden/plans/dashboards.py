@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from logwarden.operators import dashboards as ops
 from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_logs
-from logwarden.plans.common import log_records
+from logwarden.plans.common import log_records, stage_if_large
 from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
 from logwarden.plans.sqltext import RECORD_FIELDS
@@ -71,7 +71,8 @@ def cpu_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process CPU samples far above their host and command's baseline."""
     ev = decode_events(log_records(spark, data_dir), types=["process"],
                        fields=["agent_ip", "command", "cpu_p"])
-    return ops.cpu_baseline_anomalies(ev)
+    return ops.cpu_baseline_anomalies(stage_if_large(ev, spark, data_dir, "log_records",
+                                                     "process-events"))
 
 
 #: The saved investigation: failed logins from a known attacking address on

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import detections as rules
 from logwarden.operators.records import decode_events
-from logwarden.plans.common import log_records
+from logwarden.plans.common import is_large, log_records
 from logwarden.plans.sqltext import RECORD_FIELDS
-from logwarden.session import stage, total_bytes
-from logwarden.sources.tables import table_path
+from logwarden.session import stage
 
 #: The record types and fields each rule reads.  Decoding per rule lets
 #: each scan skip, before the JSON parse, every message of other types.
@@ -32,10 +31,6 @@ def rule_alerts(raw: DataFrame, rule: str) -> DataFrame:
     return rules.DEFAULT_RULES[rule](rule_events(raw, rule))
 
 
-#: Raw topic size from which the rules' events are decoded once and staged.
-STAGE_MIN_BYTES = 1 << 30
-
-
 def staged_events(raw: DataFrame, rule_names=tuple(RULE_INPUTS)) -> DataFrame:
     """The events of several rules, decoded in one scan and written once.
 
@@ -62,8 +57,7 @@ def all_alerts_of(raw: DataFrame, staged: bool = False) -> DataFrame:
 
 def topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts of the stored topic, staging the decode for a large topic."""
-    big = total_bytes(spark, table_path(data_dir, "log_records")) >= STAGE_MIN_BYTES
-    return all_alerts_of(log_records(spark, data_dir), staged=big)
+    return all_alerts_of(log_records(spark, data_dir), staged=is_large(spark, data_dir, "log_records"))
 
 
 def brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +72,7 @@ def privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     so the self-join reads the raw topic once.
     """
     raw = log_records(spark, data_dir)
-    if total_bytes(spark, table_path(data_dir, "log_records")) >= STAGE_MIN_BYTES:
+    if is_large(spark, data_dir, "log_records"):
         return rules.privilege_escalation(staged_events(raw, ["PRIV_ESCALATION"]))
     return rule_alerts(raw, "PRIV_ESCALATION")
 

@@ -1,6 +1,8 @@
-"""Staging the decoded events gives the same alerts as scanning per rule."""
+"""Staging derived rows (large inputs) gives the same results as recomputing."""
 
-from logwarden.plans import detections
+import pytest
+
+from logwarden.plans import common, dashboards, detections, streams
 from logwarden.plans.common import log_records
 from tests.oracle import spark_rows
 
@@ -10,3 +12,15 @@ def test_staged_and_direct_alerts_agree(spark, data_root):
     direct = detections.all_alerts_of(raw, staged=False)
     staged = detections.all_alerts_of(raw, staged=True)
     assert spark_rows(direct, direct.columns) == spark_rows(staged, direct.columns)
+
+
+@pytest.mark.parametrize("job", [detections.privilege_escalation, detections.alert_counts,
+                                 streams.late_data_stream, dashboards.cpu_baseline_anomalies])
+def test_jobs_agree_when_staged(spark, data_root, monkeypatch, job):
+    path = f"{data_root}/sf0.01"
+    direct = job(spark, path)
+    want = spark_rows(direct, direct.columns)
+    monkeypatch.setattr(common, "STAGE_MIN_BYTES", 1)
+    staged = job(spark, path)
+    assert "parquet" in staged._jdf.queryExecution().executedPlan().toString().lower()
+    assert spark_rows(staged, direct.columns) == want
