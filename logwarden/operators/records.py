@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions import (
-    bucket_start, epoch_seconds, event_time, is_json_object, iso_utc_seconds,
+    epoch_seconds, event_time, is_json_object, iso_utc_seconds,
     json_record, may_hold_text, repaired_text, utf8_text, utc_day,
 )
 from logwarden.functions.times import JSON_NUMBER
 from logwarden.schemas import EPOCH, EVENT_COLUMNS, EVENT_FIELDS
 
 _REC = "_rec"
-_TEXT = "_text"
 
 
 def parse_records(raw: DataFrame, fields: Mapping[str, T.DataType] = EVENT_FIELDS,

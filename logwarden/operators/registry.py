@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions import is_json_object, json_record
-from logwarden.schemas import REGISTRY_COLUMNS
 
 #: Request paths and the kind of agent event each one carries.
 PATH_KINDS = {"/agent-register": "register", "/agent-heartbeat": "heartbeat"}

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from logwarden.operators import detections as rules
 from logwarden.operators.records import decode_events
 from tests.helpers import at, event, topic
