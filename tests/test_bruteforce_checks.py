@@ -146,3 +146,26 @@ def test_enrich_host_records(spark, data_root):
     for r in hosttext.enrich_host(spark, path).collect():
         got[json.dumps(json.loads(r.record), sort_keys=True)] += 1
     assert got == want
+
+
+def test_collector_round_trip_whole_table(spark, data_root):
+    """Auth lines published by the collector decode back to the same alerts."""
+    from pyspark.sql import functions as F
+    from logwarden.operators import collector
+    from logwarden.operators import detections as rules
+    from logwarden.plans.common import host_lines
+
+    path = f"{data_root}/sf0.01"
+    auth = host_lines(spark, path).where(F.col("source") == "auth")
+    raw = collector.to_topic(collector.host_records(auth)).withColumn(
+        "offset", F.monotonically_increasing_id())
+    via_topic = rules.brute_force(decode_events(raw))
+    direct = hosttext.auth_lines_brute_force(spark, path)
+    cols = ["source_ip", "window_start", "failures", "users_attempted"]
+    assert sorted(via_topic.select(cols).collect()) == sorted(direct.select(cols).collect())
+    typed = {r.type: r.n for r in decode_events(
+        collector.to_topic(collector.host_records(host_lines(spark, path)))
+        .withColumn("offset", F.lit(0))).groupBy("type").agg(F.count("*").alias("n")).collect()}
+    agent_json = hosttext.parse_agent_json(spark, path)
+    assert typed["process"] == hosttext.parse_processes(spark, path).count() + \
+        agent_json.where("type = 'process' AND log IS NULL").count()

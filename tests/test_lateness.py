@@ -1,0 +1,35 @@
+"""The late-data report on a made-up arrival schedule."""
+
+import datetime as dt
+
+from logwarden.operators.lateness import late_rows
+
+B = dt.datetime(2026, 3, 2, 10, 0, 0)
+
+
+def t(m, s=0):
+    return B + dt.timedelta(minutes=m, seconds=s)
+
+
+def test_late_rows(spark):
+    # (offset, type, event time, arrival time); made up for the test.
+    rows = [
+        (1, "auth_failure", t(0), t(0, 5)),
+        (2, "auth_failure", t(30), t(30, 5)),       # moves the watermark to 00:20
+        (3, "auth_failure", t(12), t(31)),          # window ends 00:15 <= 00:20: late
+        (4, "auth_failure", t(16), t(31)),          # window ends 00:20 <= 00:20: late
+        (5, "auth_failure", t(21), t(31)),          # window ends 00:25: kept
+        (6, "auth_success", t(0), t(0, 1)),
+        (7, "sudo_command", t(40), t(40, 5)),
+        (8, "auth_success", t(41), t(41, 1)),       # logins now at 00:41 -> wm 00:30 (min rule)
+        (9, "auth_success", t(27), t(45)),          # 00:27 + 2 min <= 00:30: late
+        (10, "sudo_command", t(31), t(45)),         # 00:31 > 00:30: kept
+        (11, "sudo_command", t(30), t(45)),         # 00:30 <= 00:30: late
+    ]
+    df = spark.createDataFrame(
+        [(0, o, ty, "10.0.0.1", "u", e, a) for o, ty, e, a in rows],
+        "partition int, offset long, type string, agent_ip string, user string, "
+        "event_time timestamp, arrived_at timestamp")
+    got = {(r.rule, r.offset): r.watermark for r in late_rows(df).collect()}
+    assert got == {("BRUTE_FORCE", 3): t(20), ("BRUTE_FORCE", 4): t(20),
+                   ("PRIV_ESCALATION", 9): t(30), ("PRIV_ESCALATION", 11): t(30)}
