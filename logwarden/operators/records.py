@@ -144,13 +144,20 @@ def to_documents(raw: DataFrame) -> DataFrame:
     return raw.select("partition", "offset", doc.alias("doc"))
 
 
+#: ISO-8601 text with a zone designator.
+ISO_ZONED = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+             r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+
+
+def time_of_text(at: Column) -> Column:
+    """A document time given as JSON text: epoch seconds or ISO-8601 with zone."""
+    return F.when(at.rlike(JSON_NUMBER), epoch_seconds(at.try_cast(EPOCH))) \
+            .when(at.rlike(ISO_ZONED), at.try_cast("timestamp"))
+
+
 def document_time(doc: Column) -> Column:
     """A document's own ``@timestamp``: epoch seconds or ISO-8601 with zone."""
-    at = json_record(doc, {"@timestamp": T.StringType()}).getField("@timestamp")
-    iso_zoned = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-                 r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(at.rlike(JSON_NUMBER), epoch_seconds(at.try_cast(EPOCH))) \
-            .when(at.rlike(iso_zoned), at.try_cast("timestamp"))
+    return time_of_text(json_record(doc, {"@timestamp": T.StringType()}).getField("@timestamp"))
 
 
 def with_ingest_time(docs: DataFrame, now: Column | None = None) -> DataFrame:

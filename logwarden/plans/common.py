@@ -12,8 +12,8 @@ from logwarden.sources.tables import read_table, table_path
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw record topic as a table."""
-    return read_table(spark, data_dir, "log_records", RAW_TOPIC)
+    """The raw record topic as a table, spread over all cores when small."""
+    return read_table(spark, data_dir, "log_records", RAW_TOPIC, spread=True)
 
 
 def host_lines(spark: SparkSession, data_dir: str) -> DataFrame:

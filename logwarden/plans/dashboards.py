@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.operators import dashboards as ops
-from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
-from logwarden.operators.search import search_logs
+from logwarden.operators.records import decode_events, parse_cpu_metrics
+from logwarden.operators.search import search_topic
 from logwarden.plans.common import log_records, stage_if_large
 from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
@@ -85,9 +85,10 @@ SEARCH_UNTIL = "2026-03-05T00:00:00Z"
 
 def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved investigation search over the archive documents."""
-    docs = archive_documents(log_records(spark, data_dir))
-    ts = lambda s: F.to_timestamp(F.lit(s), "yyyy-MM-dd'T'HH:mm:ssX")
-    return search_logs(docs, SEARCH_TERMS, SEARCH_FIELDS, ts(SEARCH_SINCE), ts(SEARCH_UNTIL), 100)
+    def ts(text):
+        return F.to_timestamp(F.lit(text), "yyyy-MM-dd'T'HH:mm:ssX")
+    return search_topic(log_records(spark, data_dir), SEARCH_TERMS, SEARCH_FIELDS,
+                        ts(SEARCH_SINCE), ts(SEARCH_UNTIL), 100)
 
 
 # Reference SQL (DuckDB) for the exact dashboard tables.

@@ -12,12 +12,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
-    """Read a table; Catalyst prunes its columns and pushes filters to the scan."""
+               schema: StructType | None = None, spread: bool = False) -> DataFrame:
+    """Read a table; Catalyst prunes its columns and pushes filters to the scan.
+
+    ``spread=True`` evens out a scan that yields fewer partitions than the
+    cluster has cores (a small table stored in few row groups), so the
+    CPU-heavy parsing that follows runs on every core.  Large tables split
+    into many partitions and are left as they are, with no shuffle added.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() * 2 <= cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
