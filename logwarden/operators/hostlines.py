@@ -145,6 +145,22 @@ TYPED_SOURCES = ("auth_failure", "auth_success", "sudo_command", "process",
 TOKENISED = ("process", "network_connection", "listening_port", "disk_usage")
 
 
+def resolved_users() -> dict:
+    """Corrected user extraction, for ``resolve_user=True``.
+
+    ``for invalid user bob`` gives ``bob`` instead of ``invalid``; sudo lines
+    with padded names, with a ``sudo[pid]:`` tag, or PAM session lines give
+    the real user, and PAM lines no user.
+    """
+    line = F.col("line")
+    return {
+        "auth": F.when(line.rlike(r"for (invalid user )?[^ ]+"),
+               F.regexp_extract(line, r"for (?:invalid user )?([^ ]+)", 1)),
+        "sudo": F.when(line.rlike(r"sudo(\[[0-9]+\])?: +[^ :(]+ : "),
+                       F.regexp_extract(line, r"sudo(?:\[[0-9]+\])?: +([^ :(]+) : ", 1)),
+    }
+
+
 def specs() -> dict:
     """type -> (condition on the source and line, extracted columns)."""
     _LINE = F.col("line")
@@ -187,8 +203,17 @@ def specs() -> dict:
     }
 
 
-def _apply(lines: DataFrame, type_name: str) -> DataFrame:
+def _apply(lines: DataFrame, type_name: str, resolve_user: bool = False) -> DataFrame:
     cond, cols = specs()[type_name]
+    if resolve_user and type_name in ("auth_failure", "auth_success"):
+        cols = dict(cols, user=resolved_users()["auth"])
+    if resolve_user and type_name == "sudo_command":
+        line = F.col("line")
+        sudo_line = line.rlike(r"sudo(\[[0-9]+\])?:")
+        cond = (F.col("source") == "auth") & ~line.contains("Failed password") \
+            & ~line.contains("Accepted password") & sudo_line
+        cols = dict(cols, user=resolved_users()["sudo"],
+                    command=text_after(line, "COMMAND="))
     # The source test does not read the tokens, so the optimizer applies it
     # first and only the lines of that source are tokenised.
     df = _with_tokens(lines).where(cond) if type_name in TOKENISED else lines.where(cond)
@@ -196,23 +221,29 @@ def _apply(lines: DataFrame, type_name: str) -> DataFrame:
                      *[c.alias(k) for k, c in cols.items()])
 
 
-def parse_auth_failures(lines: DataFrame) -> DataFrame:
-    """Failed password logins: user, source address and port."""
-    return _apply(lines, "auth_failure")
+def parse_auth_failures(lines: DataFrame, resolve_user: bool = False) -> DataFrame:
+    """Failed password logins: user, source address and port.
+
+    As the collectors do, ``for invalid user bob`` gives the user
+    ``invalid``; ``resolve_user=True`` gives ``bob``.
+    """
+    return _apply(lines, "auth_failure", resolve_user)
 
 
-def parse_auth_successes(lines: DataFrame) -> DataFrame:
+def parse_auth_successes(lines: DataFrame, resolve_user: bool = False) -> DataFrame:
     """Password logins (key logins are not seen): user and source address."""
-    return _apply(lines, "auth_success")
+    return _apply(lines, "auth_success", resolve_user)
 
 
-def parse_sudo_commands(lines: DataFrame) -> DataFrame:
+def parse_sudo_commands(lines: DataFrame, resolve_user: bool = False) -> DataFrame:
     """Sudo commands: the word after ``sudo: `` and all after ``COMMAND=``.
 
     Padded names give an empty user and lines without a command an empty
-    command, as the collectors produce them.
+    command, as the collectors produce them.  ``resolve_user=True`` reads
+    the real user instead (also from ``sudo[pid]:`` lines) and leaves the
+    command NULL when there is none.
     """
-    return _apply(lines, "sudo_command")
+    return _apply(lines, "sudo_command", resolve_user)
 
 
 def parse_processes(lines: DataFrame) -> DataFrame:

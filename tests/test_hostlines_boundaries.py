@@ -105,3 +105,13 @@ def test_collector_records_round_trip(spark):
     assert bf.failures == 5 and bf.source_ip == "192.0.2.9"
     (hc,) = rules.high_cpu(ev).collect()
     assert hc.command == "/bin/x" and hc.event_time == BASE
+
+
+def test_resolve_user_option(spark):
+    df = lines(spark, [("auth", "sshd[7]: Failed password for invalid user bob from 192.0.2.9 port 1 ssh2"),
+                       ("auth", "sudo:     ana : TTY=pts/0 ; COMMAND=/bin/id"),
+                       ("auth", "sudo[9]: ana : TTY=pts/0 ; COMMAND=/bin/ls"),
+                       ("auth", "sudo: pam_unix(sudo:session): session closed")])
+    assert one(ops.parse_auth_failures(df, resolve_user=True)).user == "bob"
+    got = sorted((r.user or "-", r.command or "-") for r in ops.parse_sudo_commands(df, resolve_user=True).collect())
+    assert got == [("-", "-"), ("ana", "/bin/id"), ("ana", "/bin/ls")]
