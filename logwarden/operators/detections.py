@@ -130,6 +130,31 @@ def high_cpu(events: DataFrame, threshold: float = 50) -> DataFrame:
                         "cpu_p", "event_time")
 
 
+def login_after_brute_force(events: DataFrame, brute_force_alerts: DataFrame,
+                            within: str = "30 minutes") -> DataFrame:
+    """Password logins from an address caught by the brute-force rule shortly before.
+
+    A login matches an alert on the same (non-NULL) source address when it
+    happens at or after the alert's window start and before ``within`` after
+    the window's end, on any host: the burst may have come before or during
+    the successful guess.  The alerts are few (one per address and window),
+    so the join is keyed by address and bounded by the time range; adaptive
+    execution broadcasts the alert side when it is measured small.
+    """
+    width = interval_seconds(within)
+    logins = events.where((F.col("type") == "auth_success") & F.col("source_ip").isNotNull()
+                          & F.col("event_time").isNotNull()) \
+                   .select("agent_ip", "user", "source_ip", F.col("event_time").alias("login_time"))
+    alerts = brute_force_alerts.where(F.col("source_ip").isNotNull()).select(
+        F.col("source_ip").alias("a_source_ip"), "window_start", "window_end", "failures")
+    cond = (F.col("source_ip") == F.col("a_source_ip")) & \
+        (F.col("login_time") >= F.col("window_start")) & \
+        (F.col("login_time") < F.col("window_end") + F.expr(f"INTERVAL {width} SECONDS"))
+    return logins.join(alerts, cond, "inner").select(
+        F.lit("LOGIN_AFTER_BRUTE_FORCE").alias("alert_type"), "agent_ip", "user", "source_ip",
+        "login_time", "window_start", "window_end", "failures")
+
+
 #: The rules in publishing order.
 DEFAULT_RULES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "BRUTE_FORCE": brute_force,

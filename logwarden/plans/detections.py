@@ -87,6 +87,13 @@ def high_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_alerts(log_records(spark, data_dir), "HIGH_CPU")
 
 
+def login_after_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Password logins from addresses caught by the brute-force rule within 30 minutes."""
+    raw = log_records(spark, data_dir)
+    logins = decode_events(raw, types=["auth_success"], fields=["agent_ip", "user", "source_ip"])
+    return rules.login_after_brute_force(logins, rule_alerts(raw, "BRUTE_FORCE"))
+
+
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules' alerts in one table of shared, nullable columns."""
     return topic_alerts(spark, data_dir)
@@ -159,4 +166,11 @@ PRIVILEGE_ESCALATION_SQL = _RULES_CTE + "\nSELECT * FROM privilege_escalation"
 SUSPICIOUS_PORTS_SQL = _RULES_CTE + "\nSELECT * FROM suspicious_ports"
 HIGH_CPU_SQL = _RULES_CTE + "\nSELECT * FROM high_cpu"
 ALL_ALERTS_SQL = _RULES_CTE + "\nSELECT * FROM all_alerts"
+LOGIN_AFTER_BRUTE_FORCE_SQL = _RULES_CTE + r"""
+SELECT 'LOGIN_AFTER_BRUTE_FORCE' AS alert_type, l.agent_ip, l."user", l.source_ip,
+       l.event_time AS login_time, b.window_start, b.window_end, b.failures
+FROM records l JOIN brute_force b
+  ON l.source_ip = b.source_ip AND l.event_time >= b.window_start
+ AND l.event_time < b.window_end + INTERVAL 30 MINUTE
+WHERE l.type = 'auth_success' AND l.event_time IS NOT NULL"""
 ALERT_COUNTS_SQL = _RULES_CTE + "\nSELECT alert_type, count(*) AS alerts FROM all_alerts GROUP BY alert_type"

@@ -124,3 +124,16 @@ def test_all_alerts_and_encoding(spark):
     assert enc["BRUTE_FORCE"]["window_start"] == "2026-03-02T10:00:00.000Z"
     assert enc["HIGH_CPU"]["cpu_p"] == 90.5 and "agent_ip" not in enc["HIGH_CPU"]
     assert enc["PRIV_ESCALATION"]["sudo_time"] == "2026-03-02T10:00:05.000Z"
+
+
+def test_login_after_brute_force(spark):
+    burst = [fail(at(0, s), host="10.0.0.1") for s in range(5)]
+    recs = burst + [login(at(3, 0), host="10.0.0.7"), login(at(34, 59), host="10.0.0.8"),
+                    login(at(35, 0)), event("auth_success", at(4), user="x", source_ip="198.51.100.1")]
+    recs[-3]["source_ip"] = "192.0.2.9"
+    for r in recs[-4:-1]:
+        r["source_ip"] = "192.0.2.9"
+    ev = decode_events(topic(spark, recs))
+    got = sorted((r.agent_ip, r.login_time) for r in
+                 rules.login_after_brute_force(ev, rules.brute_force(ev)).collect())
+    assert got == [("10.0.0.7", at(3, 0)), ("10.0.0.8", at(34, 59))]
