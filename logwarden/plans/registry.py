@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import registry as ops
 from logwarden.plans.common import agent_registry, agent_requests
+from logwarden.session import new_run_dir
+from logwarden.sources.snapshots import read_snapshot, write_snapshot
 
 #: The moment the dashboard jobs report on: the end of the recorded week.
 DASHBOARD_AS_OF = "2026-03-09T00:00:00Z"
@@ -45,9 +47,21 @@ def updated_registry(spark: SparkSession, data_dir: str, until=None) -> DataFram
     return ops.update_registry(_snapshot(spark, data_dir), ops.decode_agent_events(requests))
 
 
+def update_snapshot(spark: SparkSession, data_dir: str, snapshot_root: str) -> DataFrame:
+    """The registry job: fold the period's calls into the latest stored
+    snapshot (the stored registry table when none is versioned yet), write
+    the result as the next version and return it."""
+    previous = read_snapshot(spark, snapshot_root)
+    if previous is None:
+        previous = _snapshot(spark, data_dir)
+    events = ops.decode_agent_events(agent_requests(spark, data_dir))
+    version = write_snapshot(ops.update_registry(previous, events), snapshot_root)
+    return read_snapshot(spark, snapshot_root, version)
+
+
 def agent_registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new registry snapshot after a period of calls."""
-    return updated_registry(spark, data_dir)
+    """The new registry snapshot after a period of calls, written as a new version."""
+    return update_snapshot(spark, data_dir, new_run_dir(spark, "registry-snapshots"))
 
 
 def list_agents(spark: SparkSession, data_dir: str) -> DataFrame:
