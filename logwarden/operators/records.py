@@ -246,12 +246,12 @@ def parse_cpu_metrics(raw: DataFrame, cores: bool = True) -> DataFrame:
     all_keys = F.from_json(utf8_text(F.col("value")), T.MapType(T.StringType(), T.StringType()))
     df = df.select(*out, F.inline(F.array(F.struct(all_keys.alias("_all")))))
     m = F.col("_all")
-    core_value = lambda k, v: k.rlike(CORE_KEY) & v.rlike(JSON_NUMBER)
     # Without repeated keys one filter pass suffices; objects that repeat a
     # key (rare) keep each key's last value.
     unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
-    fast = F.map_filter(m, core_value)
+    fast = F.map_filter(m, lambda k, v: k.rlike(CORE_KEY))
     exact = F.map_from_entries(F.filter(last_of_runs(sorted_entries(F.map_entries(m))),
-                                        lambda e: core_value(e["key"], e["value"])))
-    per_core = F.when(unique, fast).otherwise(exact).cast("map<string,double>")
+                                        lambda e: e["key"].rlike(CORE_KEY)))
+    per_core = F.transform_values(F.when(unique, fast).otherwise(exact),
+                                  lambda k, v: v.try_cast("double"))
     return df.select(*out, per_core.alias("cores"))
