@@ -232,3 +232,11 @@ FROM sl"""
 OVERSIZED_LINES_SQL = "WITH " + HOST_TOKENS + r"""
 SELECT agent_ip, collected_at, source, file, CAST(strlen(line) AS BIGINT) AS bytes
 FROM lines WHERE strlen(line) > 524288"""
+
+ENRICH_HOST_SQL = "WITH " + HOST_TOKENS + r"""
+SELECT CASE WHEN file IS NULL
+            THEN json_object('source', source, 'line', line, 'agent_ip', agent_ip, 'hostname', hostname)
+            ELSE json_object('source', source, 'line', line, 'agent_ip', agent_ip, 'hostname', hostname,
+                             'file', file) END AS record,
+       collected_at AS at_time
+FROM lines"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from collections import Counter
 
@@ -43,8 +44,18 @@ def norm(v, json_cols=False):
     return v
 
 
+JSON_COLUMNS = {"record"}
+
+
+def cell(name, value):
+    """A comparable form of one value; JSON text columns compare as parsed JSON."""
+    if name in JSON_COLUMNS and isinstance(value, str):
+        return json.dumps(json.loads(value), sort_keys=True)
+    return norm(value)
+
+
 def spark_rows(df, columns):
-    return Counter(tuple(norm(r[c]) for c in columns) for r in df.collect())
+    return Counter(tuple(cell(c, r[c]) for c in columns) for r in df.collect())
 
 
 def duck_rows(con, sql, columns):
@@ -53,7 +64,7 @@ def duck_rows(con, sql, columns):
     out = Counter()
     for row in res.fetchall():
         rec = dict(zip(names, row))
-        out[tuple(norm(rec[c]) for c in columns)] += 1
+        out[tuple(cell(c, rec[c]) for c in columns)] += 1
     return out
 
 
