@@ -240,3 +240,36 @@ SELECT CASE WHEN file IS NULL
                              'file', file) END AS record,
        collected_at AS at_time
 FROM lines"""
+
+PARSE_AGENT_JSON_SQL = "WITH " + HOST_TOKENS + r""", agent AS (
+  SELECT collected_at, file, line, regexp_extract(line, '(?s)^(\{.*\})', 1) AS x
+  FROM lines WHERE source = 'agent_json'
+), parsed AS (
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(x) THEN x END) = 'OBJECT', false) AS ok FROM agent
+), kv AS (
+  SELECT *, list_reverse(json_keys(CASE WHEN ok THEN x END)) AS k,
+            list_reverse(json_extract(CASE WHEN ok THEN x END, '$.*')) AS v
+  FROM parsed
+), fields AS (
+  SELECT collected_at, file, line, ok,
+    json_extract_string(v[list_position(k, 'type')], '$') AS type,
+    json_extract_string(v[list_position(k, 'agent_ip')], '$') AS agent_ip,
+    json_extract_string(v[list_position(k, 'timestamp')], '$') AS "timestamp",
+    json_extract_string(v[list_position(k, 'user')], '$') AS "user",
+    json_extract_string(v[list_position(k, 'source_ip')], '$') AS source_ip,
+    json_extract_string(v[list_position(k, 'command')], '$') AS command,
+    json_extract_string(v[list_position(k, 'hostname')], '$') AS hostname,
+    CASE WHEN json_type(v[list_position(k, 'pid')]) IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(v[list_position(k, 'pid')], '$') AS INTEGER) END AS pid,
+    CASE WHEN json_type(v[list_position(k, 'port')]) IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(v[list_position(k, 'port')], '$') AS INTEGER) END AS port,
+    CASE WHEN json_type(v[list_position(k, 'cpu_p')]) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(json_extract_string(v[list_position(k, 'cpu_p')], '$') AS FLOAT) END AS cpu_p
+  FROM kv
+)
+SELECT collected_at, file, type, agent_ip, "timestamp", "user", source_ip, command, hostname,
+       pid, port, cpu_p,
+       CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+            THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS record_time,
+       CASE WHEN NOT ok THEN line END AS log
+FROM fields"""

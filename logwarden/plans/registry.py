@@ -91,7 +91,7 @@ WITH req AS (
 ), obj AS (
   SELECT *, list_reverse(json_keys(x)) AS k, list_reverse(json_extract(x, '$.*')) AS v
   FROM req
-  WHERE path IN ('/agent-register', '/agent-heartbeat') AND json_valid(x) AND json_type(x) = 'OBJECT'
+  WHERE path IN ('/agent-register', '/agent-heartbeat') AND coalesce(json_type(CASE WHEN json_valid(x) THEN x END) = 'OBJECT', false)
 ), events AS (
   SELECT request_id AS seq,
          CASE path WHEN '/agent-register' THEN 'register' ELSE 'heartbeat' END AS kind,

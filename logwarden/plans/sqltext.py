@@ -16,7 +16,7 @@ raw_text AS (
 ), objects AS (
   SELECT part, off, x AS j FROM (
     SELECT part, off, regexp_extract(s, '(?s)^(\{.*\})', 1) AS x FROM raw_text)
-  WHERE json_valid(x) AND json_type(x) = 'OBJECT'
+  WHERE coalesce(json_type(CASE WHEN json_valid(x) THEN x END) = 'OBJECT', false)
 ), pairs AS (
   SELECT part, off, j, list_reverse(json_keys(j)) AS k,
          list_reverse(json_extract(j, '$.*')) AS v
