@@ -290,7 +290,7 @@ def enrich_host(df: DataFrame, agent_ip: Column | str | None = None,
                            "hostname": as_col(hostname, "hostname")})
 
 
-def host_records(lines: DataFrame) -> DataFrame:
+def forwarded_records(lines: DataFrame) -> DataFrame:
     """Each host line as the JSON record the transport forwards.
 
     ``record`` holds source, line, agent address and host name, plus

@@ -74,7 +74,7 @@ def oversized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host lines as forwarded records stamped with agent address and host name."""
-    return ops.host_records(host_lines(spark, data_dir))
+    return ops.forwarded_records(host_lines(spark, data_dir))
 
 
 def host_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
