@@ -75,6 +75,14 @@ def cpu_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "process-events"))
 
 
+def new_listening_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sockets opened after each agent's first day of reports."""
+    extra = {"process": T.StringType()}
+    ev = decode_events(log_records(spark, data_dir), types=["listening_port"],
+                       fields=["agent_ip", "local_address"], extra=extra)
+    return ops.new_listening_ports(ev)
+
+
 #: The saved investigation: failed logins from a known attacking address on
 #: the busiest agent during two days of the recorded week.
 SEARCH_TERMS = ("auth_failure", "203.0.113.66")
@@ -156,3 +164,20 @@ WHERE contains(lower(doc), 'auth_failure') AND contains(lower(doc), '203.0.113.6
   AND at_time >= TIMESTAMP '2026-03-03 00:00:00' AND at_time < TIMESTAMP '2026-03-05 00:00:00'
 ORDER BY at_time DESC, part, off
 LIMIT 100"""
+
+NEW_LISTENING_PORTS_SQL = "WITH " + RECORD_FIELDS + r""", ports AS (
+  SELECT agent_ip, local_address,
+         coalesce(json_extract_string(p.v[list_position(p.k, 'process')], '$'), '') AS process,
+         event_time
+  FROM records r JOIN pairs p USING (part, off)
+  WHERE type = 'listening_port' AND agent_ip IS NOT NULL AND local_address IS NOT NULL
+    AND event_time IS NOT NULL
+), sockets AS (
+  SELECT agent_ip, local_address, process, min(event_time) AS first_seen, count(*) AS reports
+  FROM ports GROUP BY ALL
+), agents AS (
+  SELECT agent_ip, min(event_time) AS agent_first FROM ports GROUP BY agent_ip
+)
+SELECT s.agent_ip, s.local_address, s.process, s.first_seen, s.reports
+FROM sockets s JOIN agents a USING (agent_ip)
+WHERE s.first_seen >= a.agent_first + INTERVAL 1 DAY"""

@@ -10,7 +10,8 @@ CASES = [(registry, n) for n in ["decode_agent_events", "register_agents", "appl
                                   "agent_dashboard"]] + \
         [(dashboards, n) for n in ["events_per_type_minute", "host_cpu_per_minute",
                                     "alerts_per_rule_hour", "auth_failures_per_source_hour",
-                                    "disk_usage_latest", "memory_usage_hourly", "log_search"]]
+                                    "disk_usage_latest", "memory_usage_hourly", "log_search",
+                                    "new_listening_ports"]]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
