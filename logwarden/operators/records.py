@@ -21,9 +21,6 @@ from logwarden.functions import (
 from logwarden.functions.times import JSON_NUMBER
 from logwarden.schemas import EPOCH, EVENT_COLUMNS, EVENT_FIELDS
 
-_REC = "_rec"
-
-
 def parse_records(raw: DataFrame, fields: Mapping[str, T.DataType] = EVENT_FIELDS,
                   types: Sequence[str] | None = None,
                   keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
@@ -110,12 +107,9 @@ def typed_event_counts(raw: DataFrame) -> DataFrame:
 
     ``timed`` counts those with a readable event time.
     """
-    text = utf8_text(F.col("value"))
     fields = {k: EVENT_FIELDS[k] for k in ("type", "timestamp", "@timestamp")}
-    df = raw.where(is_json_object(text)) \
-            .select(json_record(text, fields).alias(_REC))
-    df = df.select(*[F.col(_REC).getField(k).alias(k) for k in fields])
-    df = with_event_time(df)
+    objects = raw.where(is_json_object(utf8_text(F.col("value"))))
+    df = with_event_time(parse_records(objects, fields, keep=()))
     return df.groupBy("type").agg(F.count(F.lit(1)).alias("records"),
                                   F.count("event_time").alias("timed"))
 
@@ -125,7 +119,7 @@ def is_record(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(value), F.lit(False)) & is_json_object(utf8_text(value))
 
 
-def fallback_envelope(df: DataFrame) -> Column:
+def fallback_envelope() -> Column:
     """The archive document for a message that is not a JSON object."""
     return F.to_json(F.struct(repaired_text(F.col("value")).alias("message"),
                               F.col("topic"), F.col("partition"), F.col("offset")),
@@ -140,7 +134,7 @@ def to_documents(raw: DataFrame) -> DataFrame:
     text, topic, partition and offset.
     """
     doc = F.when(is_record(F.col("value")), utf8_text(F.col("value"))) \
-           .otherwise(fallback_envelope(raw))
+           .otherwise(fallback_envelope())
     return raw.select("partition", "offset", doc.alias("doc"))
 
 
