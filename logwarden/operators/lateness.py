@@ -12,7 +12,8 @@ the arrival time, and lists the rows the two stateful rules would drop:
   plus the range at or before the watermark), or a sudo at or before it.
 
 The per-micro-batch table has one row per trigger interval with data, so its
-size is bounded by the time span divided by the trigger, not by the data.
+size is bounded by the time span divided by the trigger, not by the data;
+its running maximum is computed per day plus one row per day.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logwarden.functions import bucket_start, interval_seconds
+from logwarden.functions import bucket_start, interval_seconds, utc_day
 
 LATE_COLUMNS = ["rule", "partition", "offset", "type", "agent_ip", "event_time",
                 "arrived_at", "watermark"]
@@ -29,14 +30,24 @@ LATE_COLUMNS = ["rule", "partition", "offset", "type", "agent_ip", "event_time",
 
 def _watermarks(rows: DataFrame, sides: dict[str, str], delay: int) -> DataFrame:
     """Watermark in force at each micro-batch: min over the sides that have data
-    of (latest earlier event time of that side - delay)."""
+    of (latest event time of that side in earlier micro-batches - delay).
+
+    The running maximum is taken in two levels so no task holds the whole
+    history: within each day, over that day's micro-batches; across days,
+    over one row per day.
+    """
     per_batch = rows.groupBy("batch").agg(*[
         F.max(F.when(F.col("type") == t, F.col("event_time"))).alias(side)
-        for side, t in sides.items()])
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = [F.max(side).over(earlier) for side in sides]
+        for side, t in sides.items()]).withColumn("day", utc_day(F.col("batch")))
+    per_day = per_batch.groupBy("day").agg(*[F.max(side).alias(side) for side in sides])
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select("day", *[F.max(side).over(earlier_days).alias(f"{side}_before")
+                                         for side in sides])
+    earlier_in_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    joined = per_batch.join(before_day, "day")
+    marks = [F.greatest(F.max(side).over(earlier_in_day), F.col(f"{side}_before")) for side in sides]
     wm = F.least(*marks) if len(marks) > 1 else marks[0]
-    return per_batch.select("batch", (wm - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
+    return joined.select("batch", (wm - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
 
 
 def late_rows(events: DataFrame, trigger: str = "30 seconds", watermark: str = "10 minutes",

@@ -33,3 +33,18 @@ def test_late_rows(spark):
     got = {(r.rule, r.offset): r.watermark for r in late_rows(df).collect()}
     assert got == {("BRUTE_FORCE", 3): t(20), ("BRUTE_FORCE", 4): t(20),
                    ("PRIV_ESCALATION", 9): t(30), ("PRIV_ESCALATION", 11): t(30)}
+
+
+def test_watermark_carries_across_days(spark):
+    # Made-up schedule spanning midnight: the second day's first batch still
+    # sees the first day's latest failure.
+    late_night = B.replace(hour=23, minute=50)
+    rows = [(1, "auth_failure", late_night, late_night + dt.timedelta(seconds=5)),
+            (2, "auth_failure", late_night - dt.timedelta(minutes=30),
+             late_night + dt.timedelta(minutes=20))]
+    df = spark.createDataFrame(
+        [(0, o, ty, "10.0.0.1", "u", e, a) for o, ty, e, a in rows],
+        "partition int, offset long, type string, agent_ip string, user string, "
+        "event_time timestamp, arrived_at timestamp")
+    got = {(r.rule, r.offset): r.watermark for r in late_rows(df).collect()}
+    assert got == {("BRUTE_FORCE", 2): late_night - dt.timedelta(minutes=10)}
