@@ -137,19 +137,26 @@ def login_after_brute_force(events: DataFrame, brute_force_alerts: DataFrame,
     A login matches an alert on the same (non-NULL) source address when it
     happens at or after the alert's window start and before ``within`` after
     the window's end, on any host: the burst may have come before or during
-    the successful guess.  The alerts are few (one per address and window),
-    so the join is keyed by address and bounded by the time range; adaptive
-    execution broadcasts the alert side when it is measured small.
+    the successful guess.  The join is keyed by address and time bucket, so
+    a busy address compares only logins and alerts that are close in time;
+    adaptive execution broadcasts the alert side when it is measured small.
     """
     width = interval_seconds(within)
+    micros = width * 1000000
     logins = events.where((F.col("type") == "auth_success") & F.col("source_ip").isNotNull()
                           & F.col("event_time").isNotNull()) \
                    .select("agent_ip", "user", "source_ip", F.col("event_time").alias("login_time"))
+    logins = logins.withColumn("bucket", F.floor(F.unix_micros("login_time") / F.lit(micros)).cast("bigint"))
     alerts = brute_force_alerts.where(F.col("source_ip").isNotNull()).select(
         F.col("source_ip").alias("a_source_ip"), "window_start", "window_end", "failures")
-    cond = (F.col("source_ip") == F.col("a_source_ip")) & \
-        (F.col("login_time") >= F.col("window_start")) & \
-        (F.col("login_time") < F.col("window_end") + F.expr(f"INTERVAL {width} SECONDS"))
+    upper = F.col("window_end") + F.expr(f"INTERVAL {width} SECONDS")
+    # Each alert is offered to every ``within``-wide bucket its span touches,
+    # so the join key bounds the work per address by the time range.
+    first = F.floor(F.unix_micros("window_start") / F.lit(micros)).cast("bigint")
+    last = F.floor((F.unix_micros(upper) - F.lit(1)) / F.lit(micros)).cast("bigint")
+    alerts = alerts.withColumn("a_bucket", F.explode(F.sequence(first, last)))
+    cond = (F.col("source_ip") == F.col("a_source_ip")) & (F.col("bucket") == F.col("a_bucket")) & \
+        (F.col("login_time") >= F.col("window_start")) & (F.col("login_time") < upper)
     return logins.join(alerts, cond, "inner").select(
         F.lit("LOGIN_AFTER_BRUTE_FORCE").alias("alert_type"), "agent_ip", "user", "source_ip",
         "login_time", "window_start", "window_end", "failures")

@@ -137,3 +137,20 @@ def test_login_after_brute_force(spark):
     got = sorted((r.agent_ip, r.login_time) for r in
                  rules.login_after_brute_force(ev, rules.brute_force(ev)).collect())
     assert got == [("10.0.0.7", at(3, 0)), ("10.0.0.8", at(34, 59))]
+
+
+def test_login_after_brute_force_bucketing_matches_plain_range(spark):
+    """Logins spread over hours against bursts: bucketed join finds every pair once."""
+    recs = []
+    for burst in range(4):
+        recs += [fail(at(burst * 40, s)) for s in range(5)]
+    recs += [login(at(m, 30)) for m in range(0, 200, 3)]
+    ev = decode_events(topic(spark, recs))
+    alerts = rules.brute_force(ev)
+    got = sorted((r.login_time, r.window_start) for r in
+                 rules.login_after_brute_force(ev, alerts).collect())
+    import datetime as _dt
+    starts = [r.window_start for r in alerts.collect()]
+    want = sorted((at(m, 30), w) for m in range(0, 200, 3) for w in starts
+                  if w <= at(m, 30) < w + _dt.timedelta(minutes=35))
+    assert got == want and len(got) > 10
