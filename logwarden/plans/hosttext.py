@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logwarden.operators import detections as rules
 from logwarden.operators import collector
 from logwarden.operators import hostlines as ops
-from logwarden.plans.common import host_lines
+from logwarden.plans.common import host_lines, stage_if_large
 from logwarden.plans.sqltext import HOST_TOKENS
 
 
@@ -97,7 +97,8 @@ def auth_lines_privilege_escalation(spark: SparkSession, data_dir: str) -> DataF
     lines = host_lines(spark, data_dir)
     logins = _as_events(ops.parse_auth_successes(lines), "auth_success")
     sudos = _as_events(ops.parse_sudo_commands(lines), "sudo_command")
-    events = ops.merge_sources(logins, sudos)
+    events = stage_if_large(ops.merge_sources(logins, sudos), spark, data_dir, "host_lines",
+                            "auth-line-events")
     return rules.privilege_escalation(events)
 
 
