@@ -124,8 +124,15 @@ def stage(df, name: str):
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a path (a file or a folder), from file metadata."""
-    fs, p = _fs_status(spark, path)
-    if not fs.exists(p):
+    """Bytes stored under a path (a file or a folder), from file metadata.
+
+    0 when the path is missing or its file system cannot be reached from
+    this session (then callers choose their plan for small inputs).
+    """
+    try:
+        fs, p = _fs_status(spark, path)
+        if not fs.exists(p):
+            return 0
+        return int(fs.getContentSummary(p).getLength())
+    except Exception:
         return 0
-    return int(fs.getContentSummary(p).getLength())

@@ -25,8 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() * 2 <= cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            few = df.rdd.getNumPartitions() * 2 <= cores
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) keep the
+            # scan as it is.
+            few = False
+        if few:
             df = df.repartition(cores)
     return df
 
