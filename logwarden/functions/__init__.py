@@ -5,7 +5,8 @@ functions, so it stays inside whole-stage code generation.
 """
 
 from logwarden.functions.jsonfields import (
-    is_json_object, json_record, may_hold_text, utf8_text, repaired_text,
+    CORRUPT, checked_record, is_json_object, json_record, may_hold_text, record_ok, utf8_text,
+    repaired_text,
 )
 from logwarden.functions.times import (
     bucket_start, epoch_seconds, event_time, iso_utc_seconds, utc_day,

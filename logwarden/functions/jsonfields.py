@@ -27,14 +27,46 @@ def repaired_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+#: Parser options for standard JSON: no single quotes and no NaN or
+#: Infinity literals (unescaped control characters and unquoted names are
+#: already rejected by default).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: The field that receives the text of a message the parser rejects.
+CORRUPT = "_corrupt_record"
+_CORRUPT = CORRUPT
+
+
+def checked_record(text: Column, fields: Mapping[str, T.DataType] | None = None) -> Column:
+    """Parse text once into the named fields as text plus the parser's verdict.
+
+    The struct is never NULL: it holds each field as JSON text (strings
+    unquoted) and ``_corrupt_record``, which is NULL exactly when the text
+    starts with a complete JSON object (see :func:`record_ok`).  Every field
+    is text, so no type mismatch can mark a valid object as rejected.
+    """
+    names = list(fields or {})
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
+                          + [T.StructField(_CORRUPT, T.StringType(), True)])
+    parsed = F.from_json(text, schema, dict(STRICT_JSON, columnNameOfCorruptRecord=_CORRUPT))
+    rejected = F.struct(*[F.lit(None).cast("string").alias(n) for n in names],
+                        F.lit("").alias(_CORRUPT))
+    return F.coalesce(parsed, rejected)
+
+
+def record_ok(checked: Column) -> Column:
+    """Whether a :func:`checked_record` struct (or its columns) holds an object."""
+    return checked.getField(_CORRUPT).isNull()
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text starts with a complete JSON object.
 
-    ``json_object_keys`` walks the top-level object and is NULL for anything
-    else: arrays, scalars, ``null``, empty or truncated text, unescaped
-    quotes.  NULL input gives false.
+    Arrays, scalars, ``null``, empty or truncated text, unescaped quotes or
+    control characters and single-quoted names all give false, as does NULL;
+    text after the object is ignored.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return record_ok(checked_record(text))
 
 
 def json_record(text: Column, fields: Mapping[str, T.DataType]) -> Column:
@@ -42,10 +74,11 @@ def json_record(text: Column, fields: Mapping[str, T.DataType]) -> Column:
 
     ``StringType`` fields keep a non-string JSON value as its JSON text;
     numeric fields are NULL unless the JSON value is a number of that kind.
+    Text that is not a standard JSON object gives all-NULL fields.
     """
     schema = T.StructType([T.StructField(name, dtype, True)
                            for name, dtype in fields.items()])
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT_JSON)
 
 
 def may_hold_text(text: Column, *needles: str) -> Column:

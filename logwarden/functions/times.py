@@ -37,8 +37,9 @@ def iso_utc_seconds(text: Column) -> Column:
 
 
 def epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds (an exact decimal) as a timestamp, to the microsecond."""
-    micros = (seconds.cast("decimal(18,6)") * F.lit(1000000)).try_cast("bigint")
+    """Epoch seconds (an exact decimal, or its text) as a timestamp, to the
+    microsecond; anything that is not a number gives NULL."""
+    micros = (seconds.try_cast("decimal(18,6)") * F.lit(1000000)).try_cast("bigint")
     return F.timestamp_micros(micros)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions import (
-    epoch_seconds, event_time, is_json_object, iso_utc_seconds,
+    CORRUPT, checked_record, epoch_seconds, event_time, is_json_object, iso_utc_seconds,
     json_record, may_hold_text, repaired_text, utf8_text, utc_day,
 )
 from logwarden.functions.times import JSON_NUMBER
@@ -107,9 +107,10 @@ def typed_event_counts(raw: DataFrame) -> DataFrame:
 
     ``timed`` counts those with a readable event time.
     """
-    fields = {k: EVENT_FIELDS[k] for k in ("type", "timestamp", "@timestamp")}
-    objects = raw.where(is_json_object(utf8_text(F.col("value"))))
-    df = with_event_time(parse_records(objects, fields, keep=()))
+    fields = {k: T.StringType() for k in ("type", "timestamp", "@timestamp")}
+    checked = checked_record(utf8_text(F.col("value")), fields)
+    df = raw.select(F.inline(F.array(checked))).where(F.col(CORRUPT).isNull())
+    df = with_event_time(df)
     return df.groupBy("type").agg(F.count(F.lit(1)).alias("records"),
                                   F.count("event_time").alias("timed"))
 
@@ -165,8 +166,20 @@ def with_ingest_time(docs: DataFrame, now: Column | None = None) -> DataFrame:
 
 
 def archive_documents(raw: DataFrame, now: Column | None = None) -> DataFrame:
-    """Archive rows: ``partition, offset, doc, at_time, day``."""
-    return with_ingest_time(to_documents(raw), now)
+    """Archive rows: ``partition, offset, doc, at_time, day``.
+
+    Equal to :func:`to_documents` then :func:`with_ingest_time`, with one JSON
+    parse per message giving both the object test and ``@timestamp``.
+    """
+    text = utf8_text(F.col("value"))
+    checked = checked_record(text, {"@timestamp": T.StringType()})
+    df = raw.select("partition", "offset", "topic", "value", F.inline(F.array(checked)))
+    is_rec = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)) & F.col(CORRUPT).isNull()
+    doc = F.when(is_rec, text).otherwise(fallback_envelope())
+    clock = now if now is not None else F.current_timestamp()
+    at_time = F.coalesce(F.when(is_rec, time_of_text(F.col("`@timestamp`"))), clock)
+    return df.select("partition", "offset", doc.alias("doc"), at_time.alias("at_time")) \
+             .withColumn("day", utc_day(F.col("at_time")))
 
 
 def malformed_records(raw: DataFrame) -> DataFrame:

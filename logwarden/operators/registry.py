@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.functions import is_json_object, json_record
+from logwarden.functions import CORRUPT, checked_record
 
 #: Request paths and the kind of agent event each one carries.
 PATH_KINDS = {"/agent-register": "register", "/agent-heartbeat": "heartbeat"}
@@ -32,9 +32,9 @@ def decode_agent_events(requests: DataFrame) -> DataFrame:
     kind = None
     for path, k in PATH_KINDS.items():
         kind = F.when(F.col("path") == path, k) if kind is None else kind.when(F.col("path") == path, k)
-    df = requests.select(F.col("request_id").alias("seq"), kind.alias("kind"), "received_at", "body") \
-                 .where(F.col("kind").isNotNull() & is_json_object(F.col("body")))
-    df = df.select("seq", "kind", "received_at", F.inline(F.array(json_record(F.col("body"), _BODY_FIELDS))))
+    df = requests.select(F.col("request_id").alias("seq"), kind.alias("kind"), "received_at",
+                         F.inline(F.array(checked_record(F.col("body"), _BODY_FIELDS))))
+    df = df.where(F.col("kind").isNotNull() & F.col(CORRUPT).isNull())
     return df.select("seq", "kind", "received_at", *_BODY_FIELDS)
 
 

@@ -91,3 +91,21 @@ def test_cpu_metrics(spark):
     assert rows[0].cores == {"cpu0.p_cpu": 97.0, "cpu0.p_user": 50.0, "cpu10.p_system": 47.0}
     assert rows[0].at_time == dt.datetime(2026, 1, 1, 0, 0, 0, 500000) and rows[0].cpu_p == 194.0
     assert rows[1].cores == {"cpu0.p_cpu": 2.0} and rows[1].at_time is None
+
+
+def test_only_standard_json_objects_are_records(spark):
+    # Made-up messages that lenient JSON readers would accept.
+    recs = ["{'type':'process'}", '{"type":"process","c":"a\x01b"}', '{"type":"process","cpu_p":NaN}',
+            '{"type":"process"}']
+    assert [r.offset for r in ops.decode_events(topic(spark, recs)).collect()] == [3]
+    assert [r.offset for r in ops.malformed_records(topic(spark, recs)).orderBy("offset").collect()] == [0, 1, 2]
+
+
+def test_archive_equals_its_two_steps(spark, data_root):
+    from logwarden.plans.common import log_records
+    raw = log_records(spark, f"{data_root}/odd")
+    clock = F.lit(dt.datetime(2030, 1, 1))
+    one = ops.archive_documents(raw, now=clock)
+    two = ops.with_ingest_time(ops.to_documents(raw), now=clock)
+    cols = ["partition", "offset", "doc", "at_time", "day"]
+    assert sorted(one.select(cols).collect()) == sorted(two.select(cols).collect())
