@@ -90,6 +90,10 @@ def high_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_after_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Password logins from addresses caught by the brute-force rule within 30 minutes."""
     raw = log_records(spark, data_dir)
+    if is_large(spark, data_dir, "log_records"):
+        events = stage(decode_events(raw, types=["auth_failure", "auth_success"],
+                                     fields=["agent_ip", "user", "source_ip"]), "auth-events")
+        return rules.login_after_brute_force(events, rules.brute_force(events))
     logins = decode_events(raw, types=["auth_success"], fields=["agent_ip", "user", "source_ip"])
     return rules.login_after_brute_force(logins, rule_alerts(raw, "BRUTE_FORCE"))
 

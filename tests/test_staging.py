@@ -16,6 +16,7 @@ def test_staged_and_direct_alerts_agree(spark, data_root):
 
 @pytest.mark.parametrize("job", [detections.privilege_escalation, detections.alert_counts,
                                  hosttext.auth_lines_privilege_escalation,
+                                 detections.login_after_brute_force,
                                  streams.late_data_stream, dashboards.cpu_baseline_anomalies])
 def test_jobs_agree_when_staged(spark, data_root, monkeypatch, job):
     path = f"{data_root}/sf0.01"
