@@ -24,30 +24,21 @@ from pyspark.sql.window import Window
 
 from logwarden.functions import bucket_start, interval_seconds, utc_day
 
-LATE_COLUMNS = ["rule", "partition", "offset", "type", "agent_ip", "event_time",
-                "arrived_at", "watermark"]
+def _running_max(per_batch: DataFrame, sides: list[str]) -> DataFrame:
+    """For each micro-batch, each side's latest event time in earlier batches.
 
-
-def _watermarks(rows: DataFrame, sides: dict[str, str], delay: int) -> DataFrame:
-    """Watermark in force at each micro-batch: min over the sides that have data
-    of (latest event time of that side in earlier micro-batches - delay).
-
-    The running maximum is taken in two levels so no task holds the whole
-    history: within each day, over that day's micro-batches; across days,
-    over one row per day.
+    Taken in two levels so no task holds the whole history: within each
+    day, over that day's micro-batches; across days, over one row per day.
     """
-    per_batch = rows.groupBy("batch").agg(*[
-        F.max(F.when(F.col("type") == t, F.col("event_time"))).alias(side)
-        for side, t in sides.items()]).withColumn("day", utc_day(F.col("batch")))
+    per_batch = per_batch.withColumn("day", utc_day(F.col("batch")))
     per_day = per_batch.groupBy("day").agg(*[F.max(side).alias(side) for side in sides])
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     before_day = per_day.select("day", *[F.max(side).over(earlier_days).alias(f"{side}_before")
                                          for side in sides])
     earlier_in_day = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    joined = per_batch.join(before_day, "day")
-    marks = [F.greatest(F.max(side).over(earlier_in_day), F.col(f"{side}_before")) for side in sides]
-    wm = F.least(*marks) if len(marks) > 1 else marks[0]
-    return joined.select("batch", (wm - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark"))
+    return per_batch.join(before_day, "day").select(
+        "batch", *[F.greatest(F.max(side).over(earlier_in_day), F.col(f"{side}_before")).alias(side)
+                   for side in sides])
 
 
 def late_rows(events: DataFrame, trigger: str = "30 seconds", watermark: str = "10 minutes",
@@ -55,24 +46,35 @@ def late_rows(events: DataFrame, trigger: str = "30 seconds", watermark: str = "
     """Rows the brute-force and login-then-sudo streams drop as late.
 
     ``events`` are decoded events with ``partition, offset, type, agent_ip,
-    user, event_time`` and the arrival time ``arrived_at``.
+    user, event_time`` and the arrival time ``arrived_at``.  Both rules share
+    one per-micro-batch table and one join; each row's rule and lateness
+    are decided in a single pass.
     """
     step, delay = interval_seconds(trigger), interval_seconds(watermark)
     width, rng = interval_seconds(window), interval_seconds(within)
-    timed = events.where(F.col("event_time").isNotNull() & F.col("arrived_at").isNotNull()) \
-                  .withColumn("batch", bucket_start(F.col("arrived_at"), step))
-
-    fails = timed.where(F.col("type") == "auth_failure")
-    bf = fails.join(_watermarks(fails, {"fails": "auth_failure"}, delay), "batch")
+    keyed = F.col("agent_ip").isNotNull() & F.col("user").isNotNull()
+    fail = F.col("type") == "auth_failure"
+    login = (F.col("type") == "auth_success") & keyed
+    sudo = (F.col("type") == "sudo_command") & keyed
+    rows = events.where(F.col("event_time").isNotNull() & F.col("arrived_at").isNotNull()
+                        & (fail | login | sudo)) \
+                 .withColumn("batch", bucket_start(F.col("arrived_at"), step))
+    per_batch = rows.groupBy("batch").agg(
+        F.max(F.when(fail, F.col("event_time"))).alias("fails"),
+        F.max(F.when(login, F.col("event_time"))).alias("logins"),
+        F.max(F.when(sudo, F.col("event_time"))).alias("sudos"))
+    marks = _running_max(per_batch, ["fails", "logins", "sudos"])
+    lag = F.expr(f"INTERVAL {delay} SECONDS")
+    # Brute force moves on failures only; the join's watermark is the
+    # smaller of its two sides' (a side without data yet does not count).
+    marks = marks.select("batch", (F.col("fails") - lag).alias("wm_fails"),
+                         (F.least("logins", "sudos") - lag).alias("wm_pairs"))
+    joined = rows.join(marks, "batch")
     window_end = bucket_start(F.col("event_time"), width) + F.expr(f"INTERVAL {width} SECONDS")
-    bf = bf.where(window_end <= F.col("watermark")).withColumn("rule", F.lit("BRUTE_FORCE"))
-
-    pairs = timed.where(F.col("type").isin("auth_success", "sudo_command")
-                        & F.col("agent_ip").isNotNull() & F.col("user").isNotNull())
-    pe = pairs.join(_watermarks(pairs, {"logins": "auth_success", "sudos": "sudo_command"}, delay),
-                    "batch")
-    login_late = (F.col("type") == "auth_success") & \
-        (F.col("event_time") + F.expr(f"INTERVAL {rng} SECONDS") <= F.col("watermark"))
-    sudo_late = (F.col("type") == "sudo_command") & (F.col("event_time") <= F.col("watermark"))
-    pe = pe.where(login_late | sudo_late).withColumn("rule", F.lit("PRIV_ESCALATION"))
-    return bf.select(*LATE_COLUMNS).unionByName(pe.select(*LATE_COLUMNS))
+    wm = F.when(fail, F.col("wm_fails")).otherwise(F.col("wm_pairs"))
+    late = F.when(fail, window_end <= wm) \
+            .when(login, F.col("event_time") + F.expr(f"INTERVAL {rng} SECONDS") <= wm) \
+            .otherwise(F.col("event_time") <= wm)
+    rule = F.when(fail, "BRUTE_FORCE").otherwise("PRIV_ESCALATION")
+    return joined.where(late).select(rule.alias("rule"), "partition", "offset", "type", "agent_ip",
+                                     "event_time", "arrived_at", wm.alias("watermark"))
