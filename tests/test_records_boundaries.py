@@ -109,3 +109,10 @@ def test_archive_equals_its_two_steps(spark, data_root):
     two = ops.with_ingest_time(ops.to_documents(raw), now=clock)
     cols = ["partition", "offset", "doc", "at_time", "day"]
     assert sorted(one.select(cols).collect()) == sorted(two.select(cols).collect())
+
+
+def test_event_time_without_fallback(spark):
+    recs = ['{"type":"a","@timestamp":1767225600.5}', '{"type":"a","timestamp":"2026-03-02T10:00:00Z"}']
+    got = [r.event_time for r in
+           ops.decode_events(topic(spark, recs), fallback=False).orderBy("offset").collect()]
+    assert got == [None, dt.datetime(2026, 3, 2, 10, 0)]
