@@ -5,6 +5,9 @@
     python -m logwarden.streaming archive --source kafka://broker:9092/logs.raw \\
         --archive hdfs:///archive/logs --checkpoints hdfs:///ck/archive
 
+    python -m logwarden.streaming events --source kafka://broker:9092/logs.raw \\
+        --events hdfs:///tables/events --checkpoints hdfs:///ck/events
+
 A source is ``kafka://servers/topic`` or a folder of topic-shaped Parquet
 files.  ``--available-now`` processes what is available and stops (backfill).
 """
@@ -29,11 +32,12 @@ def open_source(spark, source: str, starting: str, max_per_trigger: int | None):
 def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m logwarden.streaming",
                                      description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["detections", "archive"])
+    parser.add_argument("job", choices=["detections", "archive", "events"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--checkpoints", required=True, help="shared folder for checkpoints")
     parser.add_argument("--target", help="alert target: kafka://servers/topic or a folder")
     parser.add_argument("--archive", help="archive folder (archive job)")
+    parser.add_argument("--events", help="events table folder (events job)")
     parser.add_argument("--trigger", default=None, help="processing-time trigger")
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--clock", default="auth_failures", choices=["auth_failures", "all_events"])
@@ -59,6 +63,16 @@ def main(argv: list[str] | None = None, spark=None) -> int:
                 await_all(queries)
             else:
                 await_any(spark, queries)
+        elif args.job == "events":
+            from logwarden.streaming.ingest import start_events_ingest
+            from logwarden.streaming.runner import await_all
+            if not args.events:
+                parser.error("--events is required for events")
+            raw = open_source(spark, args.source, "earliest", args.max_per_trigger)
+            query = start_events_ingest(raw, args.events, args.checkpoints,
+                                        trigger=args.trigger or "1 minute",
+                                        available_now=args.available_now)
+            await_all([query])
         else:
             from logwarden.streaming.archive import start_archive
             from logwarden.streaming.runner import await_all
