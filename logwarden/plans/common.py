@@ -16,9 +16,14 @@ def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_records", RAW_TOPIC, spread=True)
 
 
-def host_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text lines read on the agents."""
-    return read_table(spark, data_dir, "host_lines", HOST_LINES)
+def host_lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """Text lines read on the agents.
+
+    ``spread=True`` is worth it only for jobs with heavy per-line work (the
+    collector), where a small table in one row group would otherwise be
+    parsed by a single task.
+    """
+    return read_table(spark, data_dir, "host_lines", HOST_LINES, spread=spread)
 
 
 def agent_requests(spark: SparkSession, data_dir: str) -> DataFrame:

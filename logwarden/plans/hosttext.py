@@ -79,7 +79,7 @@ def enrich_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector job: all host text as typed JSON records on the raw topic."""
-    return collector.to_topic(collector.host_records(host_lines(spark, data_dir)))
+    return collector.to_topic(collector.host_records(host_lines(spark, data_dir, spread=True)))
 
 
 def _as_events(df: DataFrame, type_name: str) -> DataFrame:
