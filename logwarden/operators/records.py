@@ -259,6 +259,6 @@ def parse_cpu_metrics(raw: DataFrame, cores: bool = True) -> DataFrame:
     fast = F.map_filter(m, lambda k, v: k.rlike(CORE_KEY))
     exact = F.map_from_entries(F.filter(last_of_runs(sorted_entries(F.map_entries(m))),
                                         lambda e: e["key"].rlike(CORE_KEY)))
-    per_core = F.transform_values(F.when(unique, fast).otherwise(exact),
-                                  lambda k, v: v.try_cast("double"))
+    # The cast is element-wise: a value that is not a number becomes NULL.
+    per_core = F.when(unique, fast).otherwise(exact).try_cast("map<string,double>")
     return df.select(*out, per_core.alias("cores"))
