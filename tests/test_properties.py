@@ -78,3 +78,30 @@ def test_brute_force_equals_model_under_any_partitioning(spark, rows, parts):
     got = {(r.source_ip, r.window_start): (r.failures, r.users_attempted)
            for r in rules.brute_force(decode_events(df)).collect()}
     assert got == want
+
+
+events_seq = st.lists(st.tuples(st.sampled_from(["auth_success", "sudo_command"]),
+                                st.sampled_from(["10.0.0.1", "10.0.0.2"]),
+                                st.sampled_from(["ana", "bob", ""]),
+                                st.integers(0, 600)),      # seconds after the base time
+                      min_size=0, max_size=40)
+
+
+@SETTINGS
+@given(events_seq, st.integers(1, 5))
+def test_login_sudo_join_equals_pair_model(spark, rows, parts):
+    recs = []
+    for i, (type_, host, user, secs) in enumerate(rows):
+        t = T0 + dt.timedelta(seconds=secs)
+        recs.append({"type": type_, "agent_ip": host, "user": user, "command": f"c{i}",
+                     "source_ip": f"s{i}", "timestamp": t.strftime("%Y-%m-%dT%H:%M:%SZ")})
+    want = sorted(
+        (lh, lu, f"s{i}", f"c{j}", ls, ss)
+        for i, (lt, lh, lu, ls) in enumerate(rows) if lt == "auth_success"
+        for j, (st_, sh, su, ss) in enumerate(rows) if st_ == "sudo_command"
+        if lh == sh and lu == su and ls < ss < ls + 120)
+    df = topic(spark, recs).repartition(parts) if recs else topic(spark, [])
+    got = sorted((r.agent_ip, r.user, r.source_ip, r.command,
+                  int((r.login_time - T0).total_seconds()), int((r.sudo_time - T0).total_seconds()))
+                 for r in rules.privilege_escalation(decode_events(df)).collect())
+    assert got == want
