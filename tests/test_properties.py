@@ -147,3 +147,22 @@ def test_late_rows_equal_replay(spark, rows):
                                      "user string, event_time timestamp, arrived_at timestamp")
     got = {r.offset: int((r.watermark - base).total_seconds()) for r in late_rows(df).collect()}
     assert got == replay_late(rows)
+
+
+core_pairs = st.lists(st.tuples(st.sampled_from(["cpu0.p_cpu", "cpu1.p_user", "cpu12.p_system",
+                                                 "cpuX.p_cpu", "cpu0.p_idle", "agent_ip"]),
+                                st.integers(0, 400)), min_size=0, max_size=15)
+
+
+@SETTINGS
+@given(core_pairs)
+def test_per_core_map_keeps_last_values(spark, pairs):
+    from logwarden.operators.records import CORE_KEY, parse_cpu_metrics
+    import re
+    body = ",".join(['"cpu_p":1.5'] + [f'"{k}":{v / 10}' for k, v in pairs])
+    (row,) = parse_cpu_metrics(topic(spark, ["{" + body + "}"])).collect()
+    want = {}
+    for k, v in pairs:
+        want[k] = v / 10
+    want = {k: v for k, v in want.items() if re.match(CORE_KEY, k)}
+    assert row.cores == want
