@@ -154,3 +154,24 @@ def test_login_after_brute_force_bucketing_matches_plain_range(spark):
     want = sorted((at(m, 30), w) for m in range(0, 200, 3) for w in starts
                   if w <= at(m, 30) < w + _dt.timedelta(minutes=35))
     assert got == want and len(got) > 10
+
+
+def test_disk_usage_latest_ties(spark):
+    from logwarden.operators.dashboards import disk_usage_latest
+    from logwarden.schemas import RAW_TOPIC
+    import json as _json
+    # Made-up reports: three at the same time in different places of the topic.
+    def disk(used, t):
+        return _json.dumps({"type": "disk_usage", "agent_ip": "h", "mount": "/", "timestamp": t,
+                            "used": used, "use_percent": 10}).encode()
+    rows = [(disk("a", "2026-03-02T10:00:00Z"), "logs.raw", 1, 9, at(0)),
+            (disk("b", "2026-03-02T10:00:00Z"), "logs.raw", 2, 3, at(0)),
+            (disk("c", "2026-03-02T10:00:00Z"), "logs.raw", 2, 7, at(0)),
+            (disk("d", "2026-03-02T09:59:59Z"), "logs.raw", 7, 99, at(0))]
+    raw = spark.createDataFrame(rows, RAW_TOPIC)
+    from pyspark.sql import types as T
+    extra = {"used": T.StringType(), "mount": T.StringType(), "filesystem": T.StringType(),
+             "size": T.StringType(), "available": T.StringType(), "use_percent": T.IntegerType()}
+    (r,) = disk_usage_latest(decode_events(raw, types=["disk_usage"], fields=["agent_ip"],
+                                           extra=extra)).collect()
+    assert r.used == "c" and r.use_percent == 10
