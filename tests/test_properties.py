@@ -166,3 +166,27 @@ def test_per_core_map_keeps_last_values(spark, pairs):
         want[k] = v / 10
     want = {k: v for k, v in want.items() if re.match(CORE_KEY, k)}
     assert row.cores == want
+
+
+corr_seq = st.lists(st.tuples(st.sampled_from(["auth_failure", "auth_success"]),
+                              st.sampled_from(["192.0.2.1", "192.0.2.2"]),
+                              st.integers(0, 4 * 3600)), min_size=0, max_size=50)
+
+
+@SETTINGS
+@given(corr_seq)
+def test_login_after_brute_force_equals_pair_model(spark, rows):
+    recs = [{"type": ty, "source_ip": ip, "user": "u", "agent_ip": "10.0.0.1",
+             "timestamp": (T0 + dt.timedelta(seconds=s)).strftime("%Y-%m-%dT%H:%M:%SZ")}
+            for ty, ip, s in rows]
+    counts = defaultdict(int)
+    for ty, ip, s in rows:
+        if ty == "auth_failure":
+            counts[(ip, s // 300)] += 1
+    windows = [(ip, w * 300) for (ip, w), n in counts.items() if n >= 5]
+    want = sorted((s, ws) for ty, ip, s in rows if ty == "auth_success"
+                  for wip, ws in windows if wip == ip and ws <= s < ws + 300 + 1800)
+    ev = decode_events(topic(spark, recs)) if recs else decode_events(topic(spark, []))
+    got = sorted((int((r.login_time - T0).total_seconds()), int((r.window_start - T0).total_seconds()))
+                 for r in rules.login_after_brute_force(ev, rules.brute_force(ev)).collect())
+    assert got == want
