@@ -56,7 +56,8 @@ def search_logs(archive: DataFrame, terms: Sequence[str] = (),
     if timed:
         keys["@timestamp"] = T.StringType()
     if keys:
-        df = df.select("partition", "offset", "doc",
+        carried = ["at_time"] if not timed and "at_time" in df.columns else []
+        df = df.select("partition", "offset", "doc", *carried,
                        json_record(F.col("doc"), keys).alias("_keys"))
         for k, v in (fields or {}).items():
             df = df.where(F.col("_keys").getField(k) == v)

@@ -27,3 +27,14 @@ def test_search_prunes_days(spark):
     assert rows[0].at_time > rows[1].at_time
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_search_topic_matches_envelopes_on_envelope_keys(spark):
+    from logwarden.operators.search import search_topic
+    # Made-up messages: one object and one non-JSON line mentioning the term.
+    recs = ['{"@timestamp":1772409600,"msg":"needle here"}', "plain needle text"]
+    raw = topic(spark, recs)
+    hits = search_topic(raw, ["NEEDLE"], {"topic": "logs.raw"}).collect()
+    assert [r.offset for r in hits] == [1]
+    both = search_topic(raw, ["needle"]).collect()
+    assert sorted(r.offset for r in both) == [0, 1]
