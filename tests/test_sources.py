@@ -44,3 +44,29 @@ def test_targets():
     assert Target.parse("/data/alerts/") == Target("files", "/data/alerts")
     with pytest.raises(ValueError):
         Target.parse("kafka://b1:9092")
+
+
+def test_enrich_host_with_literals(spark):
+    from logwarden.operators.hostlines import enrich_host
+    df = lines(spark, [("syslog", "x")])
+    (r,) = enrich_host(df, agent_ip="192.0.2.5", hostname=F.upper(F.col("hostname"))).collect()
+    assert (r.agent_ip, r.hostname) == ("192.0.2.5", "WEB1.EXAMPLE")
+
+
+def test_stream_table_reads_folder_tables(spark, data_root):
+    from logwarden.operators import detections as rules
+    from logwarden.schemas import RAW_TOPIC
+    from logwarden.sources.tables import stream_table
+    from logwarden.streaming.detections import start_rule
+    from logwarden.streaming.runner import await_all
+    work = tempfile.mkdtemp(prefix="folder-table-")
+    raw = spark.read.parquet(f"{data_root}/sf0.001/log_records.parquet")
+    raw.write.parquet(os.path.join(work, "log_records.parquet"))
+    stream = stream_table(spark, work, "log_records", RAW_TOPIC)
+    alerts = rules.high_cpu(decode_events(stream, types=["process"]))
+    out = os.path.join(work, "out")
+    await_all([start_rule(alerts, out, os.path.join(work, "ck"), available_now=True)])
+    want = rules.high_cpu(decode_events(raw, types=["process"]))
+    from tests.oracle import spark_rows
+    got = spark.read.parquet(out)
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns) and got.count() > 0
