@@ -106,6 +106,18 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.unionByName(lists.where(F.size("members") > 2).mapInArrow(verify, "a long, b long")).distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, content, fp, component_id`` of every document; ``content`` is a hash of the exact text."""
+    prints = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("content"),
+                         fingerprint(F.col(text_col), shingle).alias("fp")).checkpoint()
+    lowest = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest")).checkpoint()
+    groups = connected_components(fingerprint_links(lowest, max_bits), "a", "b")
+    grouped = lowest.join(groups, F.col("fp") == F.col("node"), "left") \
+        .select("fp", "lowest", F.coalesce("component", "fp").alias("component"))
+    named = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    return prints.join(grouped.join(named, "component").select("fp", "component_id", F.col("component").alias("group")), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, simhash, component_id`` for every document.
@@ -116,13 +128,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     keep their row; ids that are null are passed over when the smallest is
     chosen.  Other columns are ignored; an empty table gives no rows.
     """
-    prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fp")).checkpoint()
-    lowest = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest")).checkpoint()
-    groups = connected_components(fingerprint_links(lowest, max_bits), "a", "b")
-    grouped = lowest.join(groups, F.col("fp") == F.col("node"), "left") \
-        .select("fp", "lowest", F.coalesce("component", "fp").alias("component"))
-    named = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    return prints.join(grouped.join(named, "component").select("fp", "component_id"), "fp") \
+    return _grouped(docs, shingle, max_bits, id_col, text_col) \
         .select("doc_id", F.col("fp").alias("simhash"), "component_id")
 
 
@@ -130,14 +136,13 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat a kept id and its fingerprint are dropped as well; a group
-    whose ids are all null keeps one row.  All columns stay as they are.
+    Rows that repeat a kept id and its text are dropped as well; a group whose
+    ids are all null keeps one text.  All columns stay as they are.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    first = groups.groupBy("component_id").agg(F.min("doc_id").alias("id"), F.min_by("simhash", "doc_id").alias("fp"),
-                                               F.min("simhash").alias("any_fp")) \
-        .select(F.col("id").alias("kept_id"), F.coalesce("fp", "any_fp").alias("kept_fp"))
-    own = free_name(docs, "simhash")
-    marked = docs.withColumn(own, fingerprint(F.col(text_col), shingle))
-    return marked.join(first, marked[id_col].eqNullSafe(first["kept_id"]) & (marked[own] == first["kept_fp"]),
-                       "left_semi").dropDuplicates([id_col, own]).select(*docs.columns)
+    first = _grouped(docs, shingle, max_bits, id_col, text_col).groupBy("group") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content")).alias("first")) \
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept_content"))
+    content = free_name(docs, "content")
+    marked = docs.withColumn(content, F.xxhash64(text_col))
+    same = marked[id_col].eqNullSafe(first["kept_id"]) & (marked[content] == first["kept_content"])
+    return marked.join(first, same, "left_semi").dropDuplicates([id_col, content]).select(*docs.columns)

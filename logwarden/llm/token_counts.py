@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words each memory of a worker holds before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 
 
 def default_tokenizer() -> str:
