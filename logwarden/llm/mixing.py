@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.columns import free_name
 
+#: Blocks up to which their plan, some 100 bytes each, is sent to every executor.
+BROADCAST_BLOCKS = 200_000
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -112,6 +114,8 @@ def with_draws(docs: DataFrame, weights: list[int], most: int = 3, shards: int =
     blocks = blocks.join(named, F.col("source").eqNullSafe(F.col("ds")) & (F.col("block") == F.col("db")), "left") \
         .join(members, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left") \
         .select(F.struct("source", "block", "passes", "extra", "draws", "members").alias("plan")).checkpoint()
+    # There are about as many blocks as the square root of the documents; beyond the limit, texts are shuffled.
+    blocks = F.broadcast(blocks) if blocks.count() <= BROADCAST_BLOCKS else blocks
 
     doc, plan = F.col(own), F.col("plan")
     ahead = F.aggregate(F.filter(plan["members"], lambda m: m["order"] < doc["order"]), F.lit(0).cast("long"),
