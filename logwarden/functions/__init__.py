@@ -5,7 +5,7 @@ functions, so it stays inside whole-stage code generation.
 """
 
 from logwarden.functions.jsonfields import (
-    CORRUPT, checked_record, is_json_object, json_record, may_hold_text, record_ok, utf8_text,
+    CORRUPT, checked_record, is_json_object, is_quoted, json_record, may_hold_text, record_ok, utf8_text,
     repaired_text,
 )
 from logwarden.functions.times import (

@@ -10,7 +10,11 @@ fields are kept.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,7 +82,29 @@ def json_record(text: Column, fields: Mapping[str, T.DataType]) -> Column:
     """
     schema = T.StructType([T.StructField(name, dtype, True)
                            for name, dtype in fields.items()])
-    return F.from_json(text, schema, STRICT_JSON)
+    parsed = F.from_json(text, schema, STRICT_JSON)
+    numbers = [name for name, dtype in fields.items() if not isinstance(dtype, T.StringType)]
+    if not numbers:
+        return parsed
+    # The parser passes over a repeated key's value of the wrong type.  Only
+    # messages that show a numeric key twice take the second, exact reading.
+    repeated = reduce(or_, [F.substring_index(text, json.dumps(n), 2) != text for n in numbers])
+    texts = F.from_json(text, T.StructType([T.StructField(n, T.StringType(), True) for n in fields]), STRICT_JSON)
+    exact = F.struct(*[(_last_number(text, n, texts.getField(n), dtype) if n in numbers else texts.getField(n))
+                       .alias(n) for n, dtype in fields.items()])
+    return F.when(repeated, exact).otherwise(parsed)
+
+
+def _last_number(text: Column, key: str, value: Column, dtype: T.DataType) -> Column:
+    """The last value of a key as a number, NULL when that value is of another kind."""
+    pattern = r"^-?[0-9]+$" if isinstance(dtype, T.IntegralType) else r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+    return F.when(value.rlike(pattern) & ~is_quoted(text, key), value).try_cast(dtype)
+
+
+def is_quoted(text: Column, key: str) -> Column:
+    """Whether the last value shown for a key in JSON text is a string."""
+    shown = re.escape(json.dumps(key)) + r"\s*:\s*"
+    return text.rlike(shown + '"') & (F.regexp_extract(text, "(?s).*" + shown + "(.)", 1) == '"')
 
 
 def may_hold_text(text: Column, *needles: str) -> Column:

@@ -107,8 +107,15 @@ def parse_agent_json(lines: DataFrame) -> DataFrame:
 # tokens).  A parser applies one spec; the collector job applies all of them
 # in a single pass over the lines.
 
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_t", tokens(F.col("line")))
+def with_tokens(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add the line's tokens as ``_t``; a generator holds them, so each line is split once."""
+    found = tokens(F.col("line")) if where is None else F.when(where, tokens(F.col("line")))
+    return lines.select("*", F.inline(F.array(F.struct(found.alias("_t")))))
+
+
+def decimal(text: Column) -> Column:
+    """Text that is a plain decimal number, as a float; ``nan``, ``inf`` or ``9d`` give NULL."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text).try_cast("float")
 
 
 def socket_process(line: Column) -> Column:
@@ -129,12 +136,18 @@ def _memory_columns() -> dict:
     used = total - avail
     return {"mem_total_kb": total, "mem_free_kb": _meminfo_value(_LINE, "MemFree"),
             "mem_available_kb": avail, "mem_used_kb": used,
-            "mem_used_percent": F.when(total != 0, _truncating_div(used * 100, total)).try_cast("int")}
+            "mem_used_percent": _percent(used, total)}
 
 
-def _truncating_div(a: Column, b: Column) -> Column:
-    """Integer division truncating toward zero, as the shell's ``$(( ))`` does."""
-    return F.call_function("div", a, b)
+def _percent(part: Column, total: Column) -> Column:
+    """``part * 100 / total`` truncated toward zero, as the shell's ``$(( ))`` does.
+
+    Computed in wide decimals, so absurd values overflow nowhere; a result that
+    is no 32-bit number is NULL.
+    """
+    hundredfold = part.cast("decimal(20,0)") * 100
+    fits = F.abs(hundredfold) < total.cast("decimal(20,0)") * (1 << 31)
+    return F.when((total != 0) & fits, F.call_function("div", hundredfold, total.cast("decimal(20,0)"))).cast("int")
 
 
 #: Record types the collectors extract from host text.
@@ -182,7 +195,7 @@ def specs() -> dict:
     "process": (
         (F.col("source") == "ps") & (F.size(_TOK) >= 2) & (token(_TOK, 2) != "PID"),
         {"user": token(_TOK, 1), "pid": token(_TOK, 2).try_cast("int"),
-         "cpu_p": token(_TOK, 3).try_cast("float"), "mem_p": token(_TOK, 4).try_cast("float"),
+         "cpu_p": decimal(token(_TOK, 3)), "mem_p": decimal(token(_TOK, 4)),
          "command": F.array_join(F.slice(_TOK, 11, 1 << 30), " ")}),
     "network_connection": (
         (F.col("source") == "ss") & _LINE.contains("ESTAB"),
@@ -216,7 +229,7 @@ def _apply(lines: DataFrame, type_name: str, resolve_user: bool = False) -> Data
                     command=text_after(line, "COMMAND="))
     # The source test does not read the tokens, so the optimizer applies it
     # first and only the lines of that source are tokenised.
-    df = _with_tokens(lines).where(cond) if type_name in TOKENISED else lines.where(cond)
+    df = with_tokens(lines).where(cond) if type_name in TOKENISED else lines.where(cond)
     return df.select("agent_ip", F.col("collected_at").alias("event_time"),
                      *[c.alias(k) for k, c in cols.items()])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions import (
-    CORRUPT, checked_record, epoch_seconds, event_time, is_json_object, iso_utc_seconds,
+    CORRUPT, checked_record, epoch_seconds, event_time, is_json_object, is_quoted, iso_utc_seconds,
     json_record, may_hold_text, repaired_text, utf8_text, utc_day,
 )
 from logwarden.functions.times import JSON_NUMBER
@@ -144,15 +144,16 @@ ISO_ZONED = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9
              r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 
 
-def time_of_text(at: Column) -> Column:
-    """A document time given as JSON text: epoch seconds or ISO-8601 with zone."""
-    return F.when(at.rlike(JSON_NUMBER), epoch_seconds(at.try_cast(EPOCH))) \
+def time_of_text(at: Column, doc: Column) -> Column:
+    """The ``@timestamp`` of a document, read as text: a number is epoch seconds,
+    a string is ISO-8601 with zone; anything else, a quoted number too, is NULL."""
+    return F.when(at.rlike(JSON_NUMBER), F.when(~is_quoted(doc, "@timestamp"), epoch_seconds(at.try_cast(EPOCH)))) \
             .when(at.rlike(ISO_ZONED), at.try_cast("timestamp"))
 
 
 def document_time(doc: Column) -> Column:
     """A document's own ``@timestamp``: epoch seconds or ISO-8601 with zone."""
-    return time_of_text(json_record(doc, {"@timestamp": T.StringType()}).getField("@timestamp"))
+    return time_of_text(json_record(doc, {"@timestamp": T.StringType()}).getField("@timestamp"), doc)
 
 
 def with_ingest_time(docs: DataFrame, now: Column | None = None) -> DataFrame:
@@ -177,7 +178,7 @@ def archive_documents(raw: DataFrame, now: Column | None = None) -> DataFrame:
     is_rec = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)) & F.col(CORRUPT).isNull()
     doc = F.when(is_rec, text).otherwise(fallback_envelope())
     clock = now if now is not None else F.current_timestamp()
-    at_time = F.coalesce(F.when(is_rec, time_of_text(F.col("`@timestamp`"))), clock)
+    at_time = F.coalesce(F.when(is_rec, time_of_text(F.col("`@timestamp`"), text)), clock)
     return df.select("partition", "offset", doc.alias("doc"), at_time.alias("at_time")) \
              .withColumn("day", utc_day(F.col("at_time")))
 

@@ -58,10 +58,10 @@ def search_logs(archive: DataFrame, terms: Sequence[str] = (),
     if keys:
         carried = ["at_time"] if not timed and "at_time" in df.columns else []
         df = df.select("partition", "offset", "doc", *carried,
-                       json_record(F.col("doc"), keys).alias("_keys"))
+                       F.inline(F.array(F.struct(json_record(F.col("doc"), keys).alias("_keys")))))
         for k, v in (fields or {}).items():
             df = df.where(F.col("_keys").getField(k) == v)
-    at_time = time_of_text(F.col("_keys").getField("@timestamp")) if timed else F.col("at_time")
+    at_time = time_of_text(F.col("_keys").getField("@timestamp"), F.col("doc")) if timed else F.col("at_time")
     df = df.select("partition", "offset", at_time.alias("at_time"), "doc")
     if since is not None:
         df = df.where(F.col("at_time") >= since)

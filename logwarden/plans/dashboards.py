@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 from logwarden.operators import dashboards as ops
 from logwarden.operators.records import decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_topic
-from logwarden.plans.common import log_records, stage_if_large
+from logwarden.plans.common import log_records
 from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
 from logwarden.plans.sqltext import RECORD_FIELDS
+from logwarden.session import stage
 
 
 def events_per_type_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,7 @@ def cpu_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process CPU samples far above their host and command's baseline."""
     ev = decode_events(log_records(spark, data_dir), types=["process"],
                        fields=["agent_ip", "command", "cpu_p"])
-    return ops.cpu_baseline_anomalies(stage_if_large(ev, spark, data_dir, "log_records",
-                                                     "process-events"))
+    return ops.cpu_baseline_anomalies(stage(ev, "process-events"))
 
 
 def new_listening_ports(spark: SparkSession, data_dir: str) -> DataFrame:

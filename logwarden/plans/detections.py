@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import detections as rules
 from logwarden.operators.records import decode_events
-from logwarden.plans.common import is_large, log_records
+from logwarden.plans.common import log_records
 from logwarden.plans.sqltext import RECORD_FIELDS
 from logwarden.session import stage
 
@@ -42,22 +42,15 @@ def staged_events(raw: DataFrame, rule_names=tuple(RULE_INPUTS)) -> DataFrame:
     return stage(decode_events(raw, types=types, fields=fields), "decoded-events")
 
 
-def all_alerts_of(raw: DataFrame, staged: bool = False) -> DataFrame:
-    """All four rules' alerts over a raw topic table (UNION ALL).
-
-    ``staged=True`` decodes the four rules' events in one scan and stages
-    them; otherwise each rule scans the topic, skipping other record types
-    before parsing, which is cheaper while the topic is small.
-    """
-    if staged:
-        events = staged_events(raw)
-        return rules.union_alerts(*[rule(events) for rule in rules.DEFAULT_RULES.values()])
-    return rules.union_alerts(*[rule_alerts(raw, r) for r in rules.DEFAULT_RULES])
+def all_alerts_of(raw: DataFrame) -> DataFrame:
+    """All four rules' alerts over a raw topic table (UNION ALL), decoded in one scan."""
+    events = staged_events(raw)
+    return rules.union_alerts(*[rule(events) for rule in rules.DEFAULT_RULES.values()])
 
 
 def topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All alerts of the stored topic, staging the decode for a large topic."""
-    return all_alerts_of(log_records(spark, data_dir), staged=is_large(spark, data_dir, "log_records"))
+    """All alerts of the stored topic."""
+    return all_alerts_of(log_records(spark, data_dir))
 
 
 def brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +61,10 @@ def brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
 def privilege_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sudo within two minutes after a password login by the same user and host.
 
-    On a large topic, logins and sudos are decoded in one scan and staged,
-    so the self-join reads the raw topic once.
+    Logins and sudos are decoded in one scan and staged, so the self-join reads
+    the raw topic once.
     """
-    raw = log_records(spark, data_dir)
-    if is_large(spark, data_dir, "log_records"):
-        return rules.privilege_escalation(staged_events(raw, ["PRIV_ESCALATION"]))
-    return rule_alerts(raw, "PRIV_ESCALATION")
+    return rules.privilege_escalation(staged_events(log_records(spark, data_dir), ["PRIV_ESCALATION"]))
 
 
 def suspicious_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +80,9 @@ def high_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_after_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Password logins from addresses caught by the brute-force rule within 30 minutes."""
     raw = log_records(spark, data_dir)
-    if is_large(spark, data_dir, "log_records"):
-        events = stage(decode_events(raw, types=["auth_failure", "auth_success"],
-                                     fields=["agent_ip", "user", "source_ip"]), "auth-events")
-        return rules.login_after_brute_force(events, rules.brute_force(events))
-    logins = decode_events(raw, types=["auth_success"], fields=["agent_ip", "user", "source_ip"])
-    return rules.login_after_brute_force(logins, rule_alerts(raw, "BRUTE_FORCE"))
+    events = stage(decode_events(raw, types=["auth_failure", "auth_success"],
+                                 fields=["agent_ip", "user", "source_ip"]), "auth-events")
+    return rules.login_after_brute_force(events, rules.brute_force(events))
 
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logwarden.operators import detections as rules
 from logwarden.operators import collector
 from logwarden.operators import hostlines as ops
-from logwarden.plans.common import host_lines, stage_if_large
+from logwarden.plans.common import host_lines
 from logwarden.plans.sqltext import HOST_TOKENS
+from logwarden.session import stage
 
 
 def parse_syslog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def enrich_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector job: all host text as typed JSON records on the raw topic."""
-    return collector.to_topic(collector.host_records(host_lines(spark, data_dir, spread=True)))
+    return collector.to_topic(collector.host_records(host_lines(spark, data_dir)))
 
 
 def _as_events(df: DataFrame, type_name: str) -> DataFrame:
@@ -97,8 +98,7 @@ def auth_lines_privilege_escalation(spark: SparkSession, data_dir: str) -> DataF
     lines = host_lines(spark, data_dir)
     logins = _as_events(ops.parse_auth_successes(lines), "auth_success")
     sudos = _as_events(ops.parse_sudo_commands(lines), "sudo_command")
-    events = stage_if_large(ops.merge_sources(logins, sudos), spark, data_dir, "host_lines",
-                            "auth-line-events")
+    events = stage(ops.merge_sources(logins, sudos), "auth-line-events")
     return rules.privilege_escalation(events)
 
 

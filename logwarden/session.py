@@ -76,9 +76,15 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under :func:`work_root` for one run."""
-    root = work_root(spark)
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, uniquely named folder under :func:`work_root` for one run.
+
+    The folder is deleted when the session's process ends.
+    """
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    fs, folder = _fs_status(spark, path)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return path
 
 
 def local_path(path: str) -> str:
@@ -118,21 +124,6 @@ def stage(df, name: str):
     executor never forces a rerun of the raw scan.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
+    path = f"{new_run_dir(spark, name)}/rows"
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a path (a file or a folder), from file metadata.
-
-    0 when the path is missing or its file system cannot be reached from
-    this session (then callers choose their plan for small inputs).
-    """
-    try:
-        fs, p = _fs_status(spark, path)
-        if not fs.exists(p):
-            return 0
-        return int(fs.getContentSummary(p).getLength())
-    except Exception:
-        return 0

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.operators.hostlines import MAX_LINE_BYTES, line_bytes
+from logwarden.operators.hostlines import line_bytes
 
 
 def read_log_files(spark: SparkSession, glob: str, tag: str,
-                   max_line_bytes: int | None = MAX_LINE_BYTES,
+                   max_line_bytes: int | None = None,
                    stream: bool = False) -> DataFrame:
     """Lines of the files matching ``glob``, tagged with ``source`` and ``file``.
 
-    Lines longer than ``max_line_bytes`` are skipped, as the agents' reader
+    With ``max_line_bytes``, longer lines are skipped as the agents' reader
     skips them.  Spark does not tail a growing file: on a stream, each
     rotated (immutable) file is read once when it appears.
     """

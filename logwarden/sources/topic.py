@@ -22,13 +22,12 @@ def read_topic(spark: SparkSession, servers: str, topic: str = RAW_TOPIC_NAME,
 
     Detection starts at ``latest``; archiving replays from ``earliest``.
     ``max_offsets_per_trigger`` bounds a micro-batch so a backlog is drained
-    in steps of predictable size.
+    in steps of predictable size.  Offsets that have expired raise an error;
+    ``options={"failOnDataLoss": "false"}`` accepts the gap.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers) \
                    .option("subscribe", topic).option("startingOffsets", starting)
-    if stream:
-        reader = reader.option("failOnDataLoss", "false")
     if max_offsets_per_trigger and stream:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():

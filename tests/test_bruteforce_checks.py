@@ -122,13 +122,13 @@ def test_cpu_baseline_matches_python(spark, data_root):
     ev = _events(spark, path, ["process"], ["agent_ip", "command", "cpu_p"]).dropna(
         subset=["agent_ip", "command", "cpu_p"])
     ev["cpu"] = ev["cpu_p"].astype("float64")
-    stats = ev.groupby(["agent_ip", "command"])["cpu"].agg(["count", "mean", "std"])
-    stats["std"] = ev.groupby(["agent_ip", "command"])["cpu"].std(ddof=0)
     want = set()
-    for r in ev.itertuples():
-        s = stats.loc[(r.agent_ip, r.command)]
-        if s["count"] >= 10 and s["std"] > 0 and r.cpu >= 10 and (r.cpu - s["mean"]) / s["std"] > 3:
-            want.add((r.partition, r.offset))
+    for _, group in ev.groupby(["agent_ip", "command"]):
+        for i, r in enumerate(group.itertuples()):
+            if len(group) >= 10 and r.cpu >= 10:
+                others = group["cpu"].drop(group.index[i])
+                if (r.cpu - others.mean()) / max(others.std(ddof=0), 1.0) > 3:
+                    want.add((r.partition, r.offset))
     assert got == want and got
 
 

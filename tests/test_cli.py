@@ -10,9 +10,9 @@ from logwarden.__main__ import jobs, main, run
 def test_every_job_is_listed():
     names = set(jobs())
     for expected in ("brute_force", "all_alerts", "parse_memory", "agent_dashboard", "log_search",
-                     "detect_threats_stream", "late_data_stream", "host_lines_to_topic"):
+                     "detect_threats_stream", "host_lines_to_topic"):
         assert expected in names
-    assert "rule_events" not in names and "stage_if_large" not in names
+    assert "rule_events" not in names
 
 
 def test_run_writes_result(spark, data_root):

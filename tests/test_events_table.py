@@ -22,4 +22,4 @@ def test_rules_from_events_table(spark, data_root):
         direct = job(spark, path)
         assert spark_rows(from_table, direct.columns) == spark_rows(direct, direct.columns)
     plan = read_events(spark, table, ["auth_failure"])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(type" in plan and "auth_failure" in plan
+    assert "PushedFilters: [IsNotNull(type), EqualTo(type,auth_failure)]" in plan

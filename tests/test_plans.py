@@ -28,7 +28,15 @@ def test_rule_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_json_parsed_once_per_message(spark, data_root):
-    df = detections.privilege_escalation(spark, f"{data_root}/sf0.001")
+    df = detections.brute_force(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().optimizedPlan().toString()
-    # one parse per scan of the topic (the join reads it on both sides)
-    assert text.count("from_json") == 2
+    # only the generator below the filters parses
+    assert sum("from_json" in line for line in text.splitlines()) == 1
+
+
+def test_host_text_built_and_split_once(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    records = hosttext.host_lines_to_topic(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert records.count("auth_failure") == 1
+    processes = hosttext.parse_processes(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert processes.count("split(") <= 1

@@ -107,48 +107,6 @@ def test_login_sudo_join_equals_pair_model(spark, rows, parts):
     assert got == want
 
 
-late_seq = st.lists(st.tuples(st.sampled_from(["auth_failure", "auth_success", "sudo_command"]),
-                              st.integers(0, 3 * 86400),     # arrival, seconds after base
-                              st.integers(-3600, 60)),       # event time minus arrival
-                    min_size=1, max_size=40)
-
-
-def replay_late(rows):
-    """Micro-batches of 30 s in arrival order, watermarks from earlier batches."""
-    def batch(a):
-        return a // 30
-    late = {}
-    for i, (ty, arr, lag) in enumerate(rows):
-        et, b = arr + lag, batch(arr)
-        earlier = [(t, a + g) for t, a, g in rows if batch(a) < b]
-        fails = [e for t, e in earlier if t == "auth_failure"]
-        sides = [max(es) for es in ([e for t, e in earlier if t == "auth_success"],
-                                    [e for t, e in earlier if t == "sudo_command"]) if es]
-        if ty == "auth_failure":
-            wm = max(fails) - 600 if fails else None
-            if wm is not None and (et // 300) * 300 + 300 <= wm:
-                late[i] = wm
-        else:
-            wm = min(sides) - 600 if sides else None
-            if wm is not None and ((ty == "auth_success" and et + 120 <= wm) or
-                                   (ty == "sudo_command" and et <= wm)):
-                late[i] = wm
-    return late
-
-
-@SETTINGS
-@given(late_seq)
-def test_late_rows_equal_replay(spark, rows):
-    from logwarden.operators.lateness import late_rows
-    base = dt.datetime(2026, 3, 2, 0, 0, 0)
-    data = [(0, i, ty, "10.0.0.1", "u", base + dt.timedelta(seconds=arr + lag),
-             base + dt.timedelta(seconds=arr)) for i, (ty, arr, lag) in enumerate(rows)]
-    df = spark.createDataFrame(data, "partition int, offset long, type string, agent_ip string, "
-                                     "user string, event_time timestamp, arrived_at timestamp")
-    got = {r.offset: int((r.watermark - base).total_seconds()) for r in late_rows(df).collect()}
-    assert got == replay_late(rows)
-
-
 core_pairs = st.lists(st.tuples(st.sampled_from(["cpu0.p_cpu", "cpu1.p_user", "cpu12.p_system",
                                                  "cpuX.p_cpu", "cpu0.p_idle", "agent_ip"]),
                                 st.integers(0, 400)), min_size=0, max_size=15)

@@ -20,8 +20,9 @@ def test_read_log_files_tags_and_skips_long_lines(spark):
         f.write("Mar  2 10:00:00 h sshd[1]: Failed password for a from 192.0.2.9 port 1 ssh2\n")
         f.write("x" * 600000 + "\n")
         f.write("last line\n")
-    df = read_log_files(spark, os.path.join(folder, "secure.*"), "auth")
-    rows = df.collect()
+    pattern = os.path.join(folder, "secure.*")
+    assert read_log_files(spark, pattern, "auth").count() == 3
+    rows = read_log_files(spark, pattern, "auth", max_line_bytes=512 * 1024).collect()
     assert [r.line for r in rows][1:] == ["last line"] and len(rows) == 2
     assert all(r.source == "auth" and r.file.endswith("secure.1") for r in rows)
     assert read_log_files(spark, os.path.join(folder, "secure.*"), "auth", max_line_bytes=None).count() == 3
