@@ -87,7 +87,11 @@ def with_draws(docs: DataFrame, weights: list[int], most: int = 3, shards: int =
     row = F.struct(word_count(F.col(text_col)).alias("size"), F.col(source_col).alias("source"),
                    random_of(F.col(id_col), F.col(text_col), seed=seed).alias("order"))
     rows = docs.select(*(docs.columns if keep is None else keep), row.alias(own))
-    slim = docs.select(row.alias("row")).select("row.*").checkpoint()
+    if keep is None:  # texts are read again rather than written
+        slim = docs.select(row.alias("row")).select("row.*").checkpoint()
+    else:
+        rows = rows.checkpoint()
+        slim = rows.select(f"{own}.*")
     sources = source_targets(slim.groupBy("source").agg(F.count("*").alias("documents"),
                                                         F.sum("size").alias("source_size")), weights, most) \
         .withColumn("blocks", F.ceil(F.sqrt("documents"))) \
