@@ -30,10 +30,12 @@ def brute_force(events: DataFrame, window: str = "5 minutes", threshold: int = 5
     address alone (NULL is one group), so failures add up across hosts and
     users.  ``users_attempted`` keeps repeats, skips NULLs and is sorted.
 
-    In batch the failures are first counted per (source, window, user): a
-    burst from one hot address collapses to one row per user before the
-    shuffle, and the shuffle spreads that address over its users.  On a
-    stream the rule is one watermarked aggregation emitted once per window.
+    The failures are first counted per (source, window, user): a burst from
+    one hot address collapses to one row per user before the shuffle, and the
+    shuffle spreads that address over its users.  On a stream both steps are
+    watermarked aggregations: open windows keep one count per user, users are
+    brought together once their window has closed, and each window is emitted
+    once.
     ``typed=False`` takes ``events`` as failed logins already.
     """
     width = interval_seconds(window)
@@ -43,25 +45,26 @@ def brute_force(events: DataFrame, window: str = "5 minutes", threshold: int = 5
     if watermark:
         fails = fails.withWatermark("event_time", watermark)
     if streaming:
-        agg = fails.groupBy(F.window("event_time", window).alias("w"), F.col("source_ip")) \
-                   .agg(F.count(F.lit(1)).alias("failures"),
-                        F.array_sort(F.collect_list("user")).alias("users_attempted"))
-        out = agg.select(F.col("source_ip"), F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "failures", "users_attempted")
+        per_user = fails.groupBy(F.window("event_time", window).alias("w"), "source_ip", "user") \
+                        .agg(F.count(F.lit(1)).alias("n"))
+        groups = per_user.groupBy(F.window(F.window_time("w"), window).alias("w"), "source_ip")
+        start = F.col("w.start")
     else:
         per_user = fails.groupBy(bucket_start(F.col("event_time"), width).alias("window_start"),
                                  F.col("source_ip"), F.col("user")) \
                         .agg(F.count(F.lit(1)).alias("n"))
-        agg = per_user.groupBy("window_start", "source_ip").agg(
-            F.sum("n").alias("failures"),
-            F.array_sort(F.collect_list(F.when(F.col("user").isNotNull(),
-                                               F.struct("user", "n")))).alias("_users"))
-        users = F.flatten(F.transform(F.col("_users"),
-                                      lambda u: F.array_repeat(u["user"], u["n"].cast("int"))))
-        out = agg.select(F.col("source_ip"), F.col("window_start"),
-                         (F.col("window_start") + F.expr(f"INTERVAL {width} SECONDS")).alias("window_end"),
-                         F.col("failures").cast("bigint").alias("failures"),
-                         users.alias("users_attempted"))
+        groups = per_user.groupBy("window_start", "source_ip")
+        start = F.col("window_start")
+    agg = groups.agg(
+        F.sum("n").alias("failures"),
+        F.array_sort(F.collect_list(F.when(F.col("user").isNotNull(),
+                                           F.struct("user", "n")))).alias("_users"))
+    users = F.flatten(F.transform(F.col("_users"),
+                                  lambda u: F.array_repeat(u["user"], u["n"].cast("int"))))
+    out = agg.select(F.col("source_ip"), start.alias("window_start"),
+                     (start + F.expr(f"INTERVAL {width} SECONDS")).alias("window_end"),
+                     F.col("failures").cast("bigint").alias("failures"),
+                     users.alias("users_attempted"))
     out = out.where(F.col("failures") >= threshold)
     return out.select(F.lit("BRUTE_FORCE").alias("alert_type"), "source_ip", "window_start",
                       "window_end", "failures", "users_attempted")
