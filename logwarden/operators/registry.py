@@ -10,11 +10,11 @@ on a table and on a stream and never needs a point update.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.functions import CORRUPT, checked_record
+from logwarden.functions import CORRUPT, checked_record, interval_seconds
 
 #: Request paths and the kind of agent event each one carries.
 PATH_KINDS = {"/agent-register": "register", "/agent-heartbeat": "heartbeat"}
@@ -122,7 +122,6 @@ def list_agents(registry_text: DataFrame) -> DataFrame:
 
 def agent_status(registry: DataFrame, as_of: Column, timeout: str = "30 seconds") -> DataFrame:
     """``online`` when the last heartbeat is at most ``timeout`` old."""
-    from logwarden.functions import interval_seconds
     limit = interval_seconds(timeout) * 1000000
     age = F.unix_micros(as_of) - F.unix_micros(F.col("last_heartbeat"))
     status = F.when(age <= limit, "online").otherwise("offline")
@@ -134,3 +133,34 @@ def agent_dashboard(registry: DataFrame, as_of: Column, timeout: str = "30 secon
     df = agent_status(registry, as_of, timeout)
     return df.select("hostname", F.concat_ws(" ", "os", "version").alias("os_version"), "arch",
                      "agent_ip", "registered_at", "last_heartbeat", "status")
+
+
+def daily_uptime(registry: DataFrame, events: DataFrame, first: str, last: str,
+                 timeout: str = "30 seconds") -> DataFrame:
+    """Seconds online and calls of every registered agent on each UTC day from ``first`` to ``last``.
+
+    An agent is online from each call until ``timeout`` later; spans that
+    overlap count once.  Spans are cut at full hours and merged hour by hour,
+    so an agent with very many calls is spread over many groups.  Calls before
+    the registration do not count.
+    """
+    limit, hour = interval_seconds(timeout) * 1000000, 3600 * 1000000
+    known = registry.select(F.col("agent_ip").alias("known_ip"), "registered_at")
+    calls = events.groupBy("agent_ip", "received_at").agg(F.count(F.lit(1)).alias("calls")) \
+        .join(known, F.col("agent_ip") == F.col("known_ip")) \
+        .where(F.col("registered_at").isNull() | (F.col("received_at") >= F.col("registered_at"))) \
+        .select("agent_ip", "calls", F.unix_micros("received_at").alias("from"))
+    until = F.col("from") + limit
+    slots = F.sequence(F.floor(F.col("from") / hour), F.floor((until - 1) / hour))
+    spans = calls.select("agent_ip", "calls", "from", until.alias("until"), F.explode(slots).alias("slot")) \
+        .select("agent_ip", "slot", F.greatest("from", F.col("slot") * hour).alias("start"),
+                F.least("until", (F.col("slot") + 1) * hour).alias("end"),
+                F.when(F.col("from") >= F.col("slot") * hour, F.col("calls")).otherwise(0).alias("calls"))
+    following = F.lead("start").over(Window.partitionBy("agent_ip", "slot").orderBy("start", "end"))
+    online = spans.withColumn("online", F.least("end", F.coalesce(following, "end")) - F.col("start")) \
+        .groupBy("agent_ip", F.date_from_unix_date(F.floor(F.col("slot") / 24).cast("int")).alias("day")) \
+        .agg(F.sum("online").alias("online"), F.sum("calls").alias("calls"))
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return registry.select("agent_ip", F.explode(days).alias("day")).join(online, ["agent_ip", "day"], "left") \
+        .select("agent_ip", "day", (F.coalesce("online", F.lit(0)) / 1000000).alias("online_seconds"),
+                F.coalesce("calls", F.lit(0)).cast("long").alias("calls"))

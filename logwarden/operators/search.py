@@ -84,3 +84,16 @@ def search_topic(raw: DataFrame, terms: Sequence[str] = (),
     if fields and any(k not in ENVELOPE_KEYS for k in fields):
         raw = contains_terms(raw, utf8_text(F.col("value")), terms)
     return search_logs(archive_documents(raw), terms, fields, since, until, limit)
+
+
+def search_archive(archive: DataFrame, terms: Sequence[str], since: Column, until: Column) -> DataFrame:
+    """Stored documents holding every term, with ``since <= at_time < until``.
+
+    Unlike :func:`search_logs` this goes by the time of archiving where a
+    document has no time of its own, so fallback envelopes are found too.  Only
+    the day folders that the range touches are read; newest documents first.
+    """
+    days = archive.where(F.col("day").between(utc_day(since), utc_day(until)))
+    found = contains_terms(days.where((F.col("at_time") >= since) & (F.col("at_time") < until)), F.col("doc"), terms)
+    return found.select("day", "partition", "offset", "at_time", "doc") \
+        .orderBy(F.col("at_time").desc(), "partition", "offset")

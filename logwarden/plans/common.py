@@ -15,6 +15,11 @@ def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_records", RAW_TOPIC)
 
 
+def watch_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw record topic of the hosts under close watch."""
+    return read_table(spark, data_dir, "watch_records", RAW_TOPIC)
+
+
 def host_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines read on the agents."""
     return read_table(spark, data_dir, "host_lines", HOST_LINES)

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.operators import dashboards as ops
-from logwarden.operators.records import decode_events, parse_cpu_metrics
-from logwarden.operators.search import search_topic
+from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
+from logwarden.operators.search import search_archive, search_topic
 from logwarden.plans.common import log_records
 from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
 from logwarden.plans.sqltext import RECORD_FIELDS
-from logwarden.session import stage
+from logwarden.schemas import ARCHIVE
+from logwarden.session import new_run_dir, stage
+from logwarden.sources.sinks import write_archive
+
+#: The archiving clock: the time of stored documents that carry none.
+ARCHIVED_AT = "2026-03-10T00:00:00Z"
 
 
 def events_per_type_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +104,16 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
                         ts(SEARCH_SINCE), ts(SEARCH_UNTIL), 100)
 
 
+def archive_search_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login failures found in the stored archive, documents without a time of their own included."""
+    def ts(text):
+        return F.to_timestamp(F.lit(text), "yyyy-MM-dd'T'HH:mm:ssX")
+    path = f"{new_run_dir(spark, 'archive-by-day')}/documents"
+    write_archive(archive_documents(log_records(spark, data_dir), now=ts(ARCHIVED_AT)), path)
+    return search_archive(spark.read.schema(ARCHIVE).parquet(path), ["Auth_Failure"],
+                          ts("2026-03-08T12:00:00Z"), ts("2026-03-10T12:00:00Z"))
+
+
 # Reference SQL (DuckDB) for the exact dashboard tables.
 
 def _bucket(col: str, seconds: int) -> str:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import detections as rules
-from logwarden.operators.records import decode_events
-from logwarden.plans.common import log_records
+from logwarden.operators.intrusions import intrusion_spread as follow_intruder
+from logwarden.operators.records import decode_events, parse_records, with_event_time
+from logwarden.plans.common import log_records, watch_records
 from logwarden.plans.sqltext import RECORD_FIELDS
+from logwarden.schemas import EVENT_FIELDS
 from logwarden.session import stage
 
 #: The record types and fields each rule reads.  Decoding per rule lets
@@ -85,6 +87,14 @@ def login_after_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.login_after_brute_force(events, rules.brute_force(events))
 
 
+def intrusion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that an intruder could have reached after a brute-forced login, and when."""
+    fields = {k: EVENT_FIELDS[k] for k in ("type", "timestamp", "@timestamp", "agent_ip", "user", "source_ip",
+                                           "remote_address")}
+    records = stage(with_event_time(parse_records(watch_records(spark, data_dir), fields)), "watched-records")
+    return follow_intruder(records, rules.brute_force(records), records)
+
+
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules' alerts in one table of shared, nullable columns."""
     return topic_alerts(spark, data_dir)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions import utc_day
 from logwarden.operators import registry as ops
 from logwarden.plans.common import agent_registry, agent_requests
-from logwarden.session import new_run_dir
-from logwarden.sources.snapshots import read_snapshot, write_snapshot
+from logwarden.session import new_run_dir, stage
+from logwarden.sources.snapshots import read_snapshot, snapshot_versions, write_snapshot
 
 #: The moment the dashboard jobs report on: the end of the recorded week.
 DASHBOARD_AS_OF = "2026-03-09T00:00:00Z"
+REGISTRY_COLUMNS = ["agent_ip", "hostname", "os", "version", "arch", "registered_at", "last_heartbeat"]
 
 
 def _as_of() -> F.Column:
@@ -81,6 +85,31 @@ def agent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.agent_dashboard(reg, _as_of())
 
 
+def agent_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each registered agent was online on each day of the recorded week."""
+    events = stage(ops.decode_agent_events(agent_requests(spark, data_dir)), "agent-events")
+    current = stage(ops.update_registry(_snapshot(spark, data_dir), events), "registry")
+    return ops.daily_uptime(current, events, "2026-03-02", "2026-03-08")
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily version of the registry, each written from the one before it.
+
+    Version 0 is the stored registry; the job then runs once for each day with calls.
+    """
+    root = new_run_dir(spark, "registry-history")
+    requests = agent_requests(spark, data_dir).withColumn("day", utc_day(F.col("received_at")))
+    days = [r.day for r in requests.where("day is not null").select("day").distinct().orderBy("day").collect()]
+    write_snapshot(_snapshot(spark, data_dir).withColumn("day", F.lit(None).cast("date")), root, first=0)
+    for day in days:
+        events = ops.decode_agent_events(requests.where(F.col("day") == F.lit(day)))
+        updated = ops.update_registry(read_snapshot(spark, root).drop("day"), events)
+        write_snapshot(updated.withColumn("day", F.lit(day)), root)
+    versions = [read_snapshot(spark, root, v).select(F.lit(v).alias("snapshot"), "day", *REGISTRY_COLUMNS)
+                for v in snapshot_versions(spark, root)]
+    return reduce(DataFrame.unionByName, versions)
+
+
 # Reference SQL (DuckDB) for the registry jobs.
 
 _EVENTS = r"""

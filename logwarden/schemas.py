@@ -77,3 +77,12 @@ ALL_ALERTS = T.StructType([
     T.StructField("remote_address", S), T.StructField("suspicious_port", S),
     T.StructField("cpu_p", FL), T.StructField("event_time", TS),
 ])
+
+#: A stored archive document.
+ARCHIVE = T.StructType([
+    T.StructField("partition", I),
+    T.StructField("offset", L),
+    T.StructField("doc", S),
+    T.StructField("at_time", TS),
+    T.StructField("day", T.DateType()),
+])

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from logwarden.operators.records import archive_documents
 from logwarden.operators.search import search_logs
+from logwarden.plans.common import log_records
+from logwarden.plans.dashboards import ARCHIVED_AT, archive_search_by_day
+from logwarden.schemas import ARCHIVE, RAW_TOPIC
 from logwarden.sources.sinks import write_archive
+from logwarden.streaming.archive import start_archive, start_compaction
+from logwarden.streaming.runner import await_all
 from tests.helpers import topic
 
 
@@ -38,3 +43,36 @@ def test_search_topic_matches_envelopes_on_envelope_keys(spark):
     assert [r.offset for r in hits] == [1]
     both = search_topic(raw, ["needle"]).collect()
     assert sorted(r.offset for r in both) == [0, 1]
+
+
+def test_stored_search_equals_search_of_all_documents(spark, data_root):
+    found = archive_search_by_day(spark, f"{data_root}/sf0.001")
+    since, until = dt.datetime(2026, 3, 8, 12), dt.datetime(2026, 3, 10, 12)
+    documents = archive_documents(log_records(spark, f"{data_root}/sf0.001"), F.lit(ARCHIVED_AT).cast("timestamp"))
+    expected = [(r.partition, r.offset) for r in sorted(documents.collect(), key=lambda r: (r.partition, r.offset))
+                if since <= r.at_time < until and "auth_failure" in r.doc.lower()]
+    rows = found.collect()
+    assert expected and sorted((r.partition, r.offset) for r in rows) == expected
+    assert rows == sorted(rows, key=lambda r: (-r.at_time.timestamp(), r.partition, r.offset))
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_merges_files_and_keeps_up_with_the_archive(spark, tmp_path):
+    # Made-up messages that arrive in several files, the last one after the first compaction.
+    def arrive(first):
+        rows = topic(spark, [{"@timestamp": 1772409600 + 86400 * (i % 2), "n": first + i} for i in range(20)])
+        rows.withColumn("offset", F.col("offset") + first).repartition(4).write.mode("append").parquet(f"{tmp_path}/topic")
+        raw = spark.readStream.schema(RAW_TOPIC).option("maxFilesPerTrigger", 2).parquet(f"{tmp_path}/topic")
+        await_all([start_archive(raw, f"{tmp_path}/archive", f"{tmp_path}/progress", available_now=True)])
+
+    def compact():
+        await_all([start_compaction(spark, f"{tmp_path}/archive", f"{tmp_path}/compacted", f"{tmp_path}/merged")])
+        return sorted(r.offset for r in spark.read.schema(ARCHIVE).parquet(f"{tmp_path}/compacted").collect())
+
+    arrive(0)
+    assert compact() == list(range(20))
+    files = len(list(tmp_path.glob("compacted/day=*/*.parquet")))
+    assert files < len(list(tmp_path.glob("archive/day=*/*.parquet")))
+    assert compact() == list(range(20)) and len(list(tmp_path.glob("compacted/day=*/*.parquet"))) == files
+    arrive(20)
+    assert compact() == list(range(40))
