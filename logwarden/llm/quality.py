@@ -2,9 +2,9 @@
 
 Two generative models count in how many documents each hashed n-gram occurs:
 one over the trusted (target) documents, one over the raw corpus.  A document's
-importance is the ratio of the two over its n-grams.  The target is part of the
-corpus, so no n-gram can really be much likelier there, and only n-grams that
-are clearly missing from the target carry weight.  Documents are then drawn
+importance is the ratio of the two over its n-grams.  Each log ratio is shrunk
+towards zero by the chance that it is due to luck, so that the many rare n-grams
+of a long text do not outweigh the few that tell.  Documents are then drawn
 without replacement by Gumbel top-k: the highest values of log importance plus
 Gumbel noise are kept.
 """
@@ -26,10 +26,10 @@ from logwarden.llm.columns import free_name
 
 #: Hashed n-grams: the size of both models, whatever the corpus.
 BUCKETS = 1 << 20
-#: Trusted documents that the target model is fitted on, at most.
-TARGET_DOCUMENTS = 200_000
-#: Standard deviations by which an n-gram must be missing from the target to count.
-SIGNIFICANCE = 4.0
+#: Odds, before any counting, that the target avoids an n-gram.
+AVOIDED = 0.001
+#: How often an avoided n-gram still occurs in the target, as a share of its frequency in the corpus.
+LEFT_OVER = 0.05
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
@@ -43,51 +43,62 @@ def ngrams(text: str) -> np.ndarray:
     return np.fromiter(found, np.int64, len(found))
 
 
-def fit_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                most: int = TARGET_DOCUMENTS) -> dict[int, float]:
-    """Log ratios of target to raw frequency for the n-grams that the target clearly lacks.
+def shrunk_log_ratios(raw: np.ndarray, target: np.ndarray, share: float) -> np.ndarray:
+    """Log ratios of target to raw frequency, each times the probability that the target avoids the n-gram.
+
+    ``raw`` and ``target`` count documents, ``share`` is the target's share of all
+    documents.  An n-gram is either as frequent in the target as elsewhere or
+    avoided there; its counts say how likely the second is.
+    """
+    evidence = math.log(AVOIDED) + target * math.log(LEFT_OVER) \
+        + (raw - target) * math.log((1 - LEFT_OVER * share) / (1 - share))
+    return np.log((target + 0.5) / (raw * share + 0.5)) / (1 + np.exp(-np.clip(evidence, -500, 500)))
+
+
+def fit_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
+                text_col: str = "text") -> np.ndarray | None:
+    """Shrunk log ratio of target to raw frequency for each bucket, or None without a trusted document.
 
     ``trusted`` holds ids of trusted documents in column ``id_col``; the target
-    model is fitted on ``most`` of them at most, picked by hash.
+    model is fitted on all of them.
     """
-    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct() \
-        .orderBy(F.xxhash64("trusted_id")).limit(most)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left") \
-        .select("text", F.col("trusted_id").isNotNull().alias("is_target"))
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([np.append(ngrams(t.as_py() or ""), BUCKETS).astype(np.int32).tobytes() for t in texts],
+                        pa.binary())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
+        raw, target = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)  # the last counts documents
         for batch in batches:
-            for text, is_target in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = ngrams(text.as_py() or "")
-                for model in (raw, target) if is_target else (raw,):
-                    model[found] += 1
-                    model[BUCKETS] += 1  # documents
+            for model, part in ((raw, batch), (target, batch.filter(batch.column(1)))):
+                found = np.frombuffer(b"".join(part.column(0).to_pylist()), np.int32)
+                model += np.bincount(found, minlength=BUCKETS + 1)
         seen = np.flatnonzero(raw)
         for part in np.array_split(seen, len(seen) // 50_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(raw[part]), pa.array(target[part])],
                                              ["bucket", "raw", "target"])
 
-    counts = rows.mapInArrow(count, "bucket long, raw long, target long") \
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).checkpoint()
-    total = counts.where(F.col("bucket") == BUCKETS).first()
-    if total is None or not total["target"]:
-        return {}
-    expected = F.col("raw") * (total["target"] / total["raw"])
-    lacking = counts.where((F.col("bucket") < BUCKETS)
-                           & (expected - F.col("target") > SIGNIFICANCE * F.sqrt(expected + 0.5)))
-    return {r[0]: r[1] for r in lacking.select("bucket", F.log((F.col("target") + 0.5) / (expected + 0.5))).collect()}
-
-
-def log_importance(text: str | Column, weights: dict[int, float]) -> Column:
+    chosen = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+    # Hashed n-grams are shuffled, not texts: they take less room.
+    counts = docs.select(F.col(id_col).alias("id"), F.arrow_udf(hashed, "binary")(F.col(text_col)).alias("ngrams")) \
+        .join(chosen.hint("shuffle_hash"), F.col("id") == F.col("trusted_id"), "left") \
+        .select("ngrams", F.col("trusted_id").isNotNull().alias("is_target")) \
+        .mapInArrow(count, "bucket long, raw long, target long") \
+        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    raw, target = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+    bucket = counts["bucket"].to_numpy()
+    raw[bucket], target[bucket] = counts["raw"].to_numpy(), counts["target"].to_numpy()
+    if not target[BUCKETS]:
+        return None
+    share = (target[BUCKETS] + 0.5) / (raw[BUCKETS] + 1)
+    return shrunk_log_ratios(raw[:BUCKETS], target[:BUCKETS], share).astype(np.float32)
+
+
+def log_importance(text: str | Column, weights: np.ndarray | None) -> Column:
     """Log ratio of a text's probability under the target and the raw model; 0 for null and blank texts."""
     def score(texts: pa.Array) -> pa.Array:
-        table = np.zeros(BUCKETS)
-        table[list(weights)] = list(weights.values())
-        return pa.array([float(table[ngrams(t.as_py() or "")].sum()) for t in texts], pa.float64())
+        return pa.array([float(weights[ngrams(t.as_py() or "")].sum(dtype=np.float64)) for t in texts], pa.float64())
 
-    return F.arrow_udf(score, "double")(text) if weights else F.lit(0.0)
+    return F.lit(0.0) if weights is None else F.arrow_udf(score, "double")(text)
 
 
 def gumbel_key(importance: str | Column, *identity: str | Column, sharpness: float) -> Column:

@@ -156,3 +156,22 @@ def test_untrusted_vocabulary_is_dropped(spark):
     trusted = docs.where("doc_id < 200").select("doc_id")
     kept = {r.doc_id for r in quality.select_documents(docs, trusted).collect()}
     assert kept == set(range(300))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_documents_not_fitted_on_are_judged_rightly(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/{folder}/labels.parquet")
+    held_out = "doc_id % 5 = 0"
+    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    weights = quality.fit_weights(docs.where(f"not {held_out}"), trusted)
+    judged = docs.where(held_out).join(labels, "doc_id") \
+        .select("quality", "toxic", "text", quality.log_importance("text", weights).alias("importance")).collect()
+    insult = re.compile(r"\b(idiot|moron|clown|worthless|pathetic|disgusting)\b", re.IGNORECASE)
+
+    def rejected(rows):
+        return np.mean([r.importance < np.log(0.1) for r in rows])
+
+    assert rejected([r for r in judged if r.toxic and insult.search(r.text or "")]) > 0.9
+    assert rejected([r for r in judged if not r.quality]) > 0.7
+    assert rejected([r for r in judged if r.quality and not r.toxic]) < 0.03
