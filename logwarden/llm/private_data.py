@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers
 that pass their checks.  People also write the same data in forms that no
 pattern accepts, such as a phone number without its plus sign.  A conditional
 random field labels these: its nodes are the number groups and address-like
-words of a document, neighbours share a potential, and so do distant nodes that
-repeat each other's digits or address.  What the patterns found is observed, and
+words of a document, neighbours share a potential, and so do a match and all
+distant nodes that repeat its digits or address.  What the patterns found is observed, and
 loopy message passing carries it to the repeats, so one document labels one
 thing one way.
 """
@@ -13,8 +13,10 @@ thing one way.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -90,14 +92,22 @@ def nodes_of(text: str, found: list, failed: list) -> list[tuple[int, int, int,
 
     Numbers are alike when their last seven digits agree, addresses when the
     part before the @ does.  Failed matches are observed as not personal, except
-    cut-off addresses, which are left open.
+    cut-off addresses and repeats of a match, which are left open: a phone number
+    without its plus sign can look like a wrong card number.  Those that overlap
+    a match are no nodes of their own.
     """
-    nodes = []
+    nodes, matched = [], set()
+    starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
     for spans, good in ((found, True), (failed, False)):
         for start, kind, end in spans:
+            before = bisect_left(starts, end)
+            if not good and before and reach[before - 1] > start:
+                continue
             digits = NOT_DIGIT.sub("", text[start:end])
             alike = text[start:end].partition("@")[0].lower() if kind == 0 else digits[-7:]
-            label = kind if good else -1 if kind == 0 else NONE
+            if good:
+                matched.add(alike)
+            label = kind if good else -1 if kind == 0 or alike in matched else NONE
             nodes.append((start, end, label, 0 if kind == 0 else min(len(digits), SHAPES - 1), alike))
     nodes.sort()
     known, i, open_ = nodes, 0, []
@@ -110,16 +120,19 @@ def nodes_of(text: str, found: list, failed: list) -> list[tuple[int, int, int,
     return sorted(nodes + open_)
 
 
+def is_match(node: tuple[int, int, int, int, str]) -> bool:
+    """Whether a pattern found the node to be personal."""
+    return 0 <= node[2] < NONE
+
+
 def edges_of(nodes: list) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Edges between neighbours, and between each node and the next one that repeats it."""
+    """Edges between neighbours, and from one node to all that repeat it: the first match among them, if any."""
     near = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= NEAR]
-    last: dict[str, int] = {}
-    skip = []
+    hubs: dict[str, int] = {}
     for i, node in enumerate(nodes):
-        if node[4] in last:
-            skip.append((last[node[4]], i))
-        last[node[4]] = i
-    return near, skip
+        if node[4] not in hubs or (is_match(node) and not is_match(nodes[hubs[node[4]]])):
+            hubs[node[4]] = i
+    return near, [(hubs[node[4]], i) for i, node in enumerate(nodes) if hubs[node[4]] != i]
 
 
 def fit_potentials(docs: DataFrame, id_col: str, text_col: str, most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
@@ -170,10 +183,12 @@ def infer(nodes: list, potentials: dict[str, np.ndarray]) -> np.ndarray:
     """Label probabilities of each node by loopy sum-product message passing."""
     own = potentials["shape"][[n[3] for n in nodes]].copy()
     label = np.array([n[2] for n in nodes])
+    near, skip = edges_of(nodes)
+    # What repeats a match is judged by the match, not by its own form.
+    own[[i for hub, i in skip if is_match(nodes[hub])]] = 0.0
     seen = np.flatnonzero(label >= 0)
     own[seen] = -50.0
     own[seen, label[seen]] = 0.0
-    near, skip = edges_of(nodes)
     ends = np.array(near + skip, np.int64).reshape(-1, 2)
     table = np.stack([potentials["near"]] * len(near) + [potentials["skip"]] * len(skip)) \
         if len(ends) else np.empty((0, LABELS, LABELS))

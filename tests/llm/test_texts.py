@@ -149,6 +149,17 @@ def test_private_data_patterns_and_repeats():
     assert "5550142" not in private_data.without(text, spans)
 
 
+def test_all_repeats_of_a_phone_number_are_found(spark, data_root):
+    potentials = private_data.fit_potentials(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"), "doc_id", "text")
+    for number in ("491705550", "4917055501", "49170555014", "491705550142", "4917055501427"):  # made up for the test
+        for between in (" and ", " some words that keep the repeats well apart from each other "):
+            for repeats in (1, 3, 20):
+                for form in (number, number[2:]):
+                    text = f"call +{number}" + f"{between}{form}" * repeats + f"{between}order 86420975"
+                    clean = private_data.without(text, private_data.private_spans(text, potentials))
+                    assert clean.count("[phone]") == repeats + 1 and "86420975" in clean, (form, between, repeats)
+
+
 def test_untrusted_vocabulary_is_dropped(spark):
     good = [(i, f"plain words about topic{i % 5} and nothing else", "s") for i in range(300)]
     bad = [(300 + i, f"plain words zzspam about topic{i % 5}", "s") for i in range(100)]
