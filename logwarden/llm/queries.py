@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm import (
-    lattice_dedup, metric_search, mixing, packing, passage_dedup, private_data, quality, sharding, simhash_dedup,
-    token_counts,
+    collocations, lattice_dedup, metric_search, mixing, packing, passage_dedup, private_data, quality, sharded_lloyd,
+    sharding, simhash_dedup, token_counts, toxicity,
 )
 from logwarden.sources.tables import read_table
 
@@ -81,3 +81,28 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that quality resampling keeps, with their log importance."""
     kept = quality.select_documents(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
     return kept.select("doc_id", "log_importance")
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in eight clusters, with each cluster's inertia and a digest of its centroid."""
+    found, centroids = sharded_lloyd.cluster(read_table(spark, data_dir, "embeddings"), k=8, rounds=10, dims=64)
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = centroids.select("cluster", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    # One row per cluster.
+    about = inertia.crossJoin(inertia.agg(F.sum("cluster_inertia").alias("inertia"))).join(digests, "cluster")
+    return found.join(F.broadcast(about), "cluster") \
+        .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is held out to check the scores."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.toxicity(docs, model).withColumnRenamed("id", "doc_id") \
+        .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                (F.col("score") >= 0.7).cast("int").alias("predicted"))
