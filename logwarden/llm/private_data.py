@@ -29,8 +29,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Groups of seven or more digits, in whatever way they are written.
-NUMBER = re.compile(r"(?<![A-Za-z0-9])\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])")
+#: Groups of seven or more digits, in whatever way they are written.  What follows is tested after the match:
+#: in the pattern, a long group that ends in a letter would be tried again from each of its digits.
+NUMBER = re.compile(r"(?<![A-Za-z0-9])\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
+LETTER_OR_DIGIT = re.compile(r"[A-Za-z0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Documents that the potentials are estimated on, at most.
 TRAINING_DOCUMENTS = 20_000
@@ -112,6 +114,8 @@ def nodes_of(text: str, found: list, failed: list) -> list[tuple[int, int, int,
     nodes.sort()
     known, i, open_ = nodes, 0, []
     for match in NUMBER.finditer(text) if any(n[2] != NONE for n in known) else ():
+        if LETTER_OR_DIGIT.match(text, match.end()):
+            continue
         while i < len(known) and known[i][1] <= match.start():
             i += 1
         if i == len(known) or known[i][0] >= match.end():
