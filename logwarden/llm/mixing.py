@@ -4,7 +4,8 @@ Every source receives a target number of words: its weight's share of all
 words, held to a multiple of its own size.  Its documents fall into random
 blocks, about as many as the square root of their number.  Whole passes take
 every block; the last pass takes blocks in random order until the target is
-met, and only part of the block and of the one document where it is reached.
+met, and only part of the block where it is reached.  The one document there is
+cut, or taken whole or not at all, whichever comes nearer to the target.
 
 The chosen blocks are then divided among output shards by a splitting tree.  At
 each level a node's blocks are put in random order and the first half goes
@@ -76,12 +77,13 @@ def split_among_shards(draws: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def with_draws(docs: DataFrame, weights: list[int], most: int = 3, shards: int = 16, seed: int = 7,
                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-               keep: list[str] | None = None) -> tuple[DataFrame, str]:
+               keep: list[str] | None = None, cut_above: float = 0.0) -> tuple[DataFrame, str]:
     """Documents with a struct column that says how the mix takes them, and that column's name.
 
     The struct holds ``size, source_size, target`` and ``draws``: for each time the
     mix takes the document, its output ``shard`` and the ``words`` taken.  ``keep``
-    names the columns to carry along, all by default.
+    names the columns to carry along, all by default.  Only a document beyond
+    ``cut_above`` times its source's target may be taken in part.
     """
     own = free_name(docs, "mix")
     row = F.struct(word_count(F.col(text_col)).alias("size"), F.col(source_col).alias("source"),
@@ -124,8 +126,10 @@ def with_draws(docs: DataFrame, weights: list[int], most: int = 3, shards: int =
     doc, plan = F.col(own), F.col("plan")
     ahead = F.aggregate(F.filter(plan["members"], lambda m: m["order"] < doc["order"]), F.lit(0).cast("long"),
                         lambda total, m: total + m["size"])
+    missing = F.greatest(F.lit(0), F.least(doc["size"], plan["extra"] - ahead))
     part = F.when(plan["members"].isNull(), doc["size"]) \
-        .otherwise(F.greatest(F.lit(0), F.least(doc["size"], plan["extra"] - ahead)))
+        .when(doc["size"] > cut_above * F.col("about.target"), missing) \
+        .otherwise(F.when(2 * missing >= doc["size"], doc["size"]).otherwise(0))
     taken = F.transform(plan["draws"], lambda d: F.struct(
         d["shard"].alias("shard"), F.when(d["pass"] <= plan["passes"], doc["size"]).otherwise(part).alias("words")))
     mix = F.struct(doc["size"].alias("size"), F.col("about.source_size"), F.col("about.target"), F.coalesce(
@@ -151,14 +155,18 @@ def words_taken(docs: DataFrame, weights: list[int], most: int = 3, id_col: str
                        taken.alias("taken"))
 
 
-def mixed(docs: DataFrame, weights: list[int], most: int = 3, shards: int = 16, id_col: str = "doc_id",
-          text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mixed(docs: DataFrame, weights: list[int], most: int = 3, shards: int = 16, cut_above: float = 0.05,
+          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a row for each time a document is taken.
 
     Rows come in the order of their shards' blocks, shuffled among themselves
-    inside each output file.  A document taken in part keeps its first words.
+    inside each output file.  Documents are taken whole.  Only one that is more
+    than ``cut_above`` of its source's target can be cut to its first words, where
+    the source would miss its target by much otherwise.  Null ids and null or empty
+    texts are allowed, and an empty table gives no rows.
     """
-    rows, mix = with_draws(docs, weights, most, shards, id_col=id_col, text_col=text_col, source_col=source_col)
+    rows, mix = with_draws(docs, weights, most, shards, id_col=id_col, text_col=text_col, source_col=source_col,
+                           cut_above=cut_above)
     draw = free_name(rows, "draw")
     rows = rows.withColumn(draw, F.explode(F.col(mix)["draws"]))
     words = F.split(F.regexp_replace(F.col(text_col), r"^[\x20\x09-\x0D]+", ""),
