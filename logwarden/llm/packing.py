@@ -11,6 +11,7 @@ piece goes where the room left over has the smallest weighted norm.
 from __future__ import annotations
 
 import json
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,37 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logwarden.llm.token_counts import REMEMBERED_WORDS, WordSplitter, default_tokenizer
+from logwarden.llm.token_counts import WordMemory, WordSplitter, default_tokenizer, text_slices
 
 #: Pieces in one packing group, on average; each group leaves about one sequence part full.
 GROUP_PIECES = 40_000
 
 
-class _Ids(dict):
-    """Token ids, as little-endian 32-bit bytes, of white-space-free pieces of text."""
+class _Ids:
+    """Token ids of words, as little-endian 32-bit bytes."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.splitter = WordSplitter(json.load(file))
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        found = []
-        for word, special in self.splitter.pieces(piece):
-            ids = self.words.get(word)
-            if ids is None:
-                numbers = [self.splitter.special[word]] if special else [t.id for t in self.model.tokenize(word)]
-                ids = np.array(numbers, "<u4").tobytes()
-                if len(self.words) >= REMEMBERED_WORDS:
-                    self.words.clear()
-                self.words[word] = ids
-            found.append(ids)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[piece] = found = b"".join(found)
-        return found
+        self.ids = WordMemory(self.find)
+
+    def find(self, word: str) -> bytes:
+        special = self.splitter.special.get(word)
+        numbers = [t.id for t in self.model.tokenize(word)] if special is None else [special]
+        return struct.pack(f"<{len(numbers)}I", *numbers)
 
 
 @lru_cache(maxsize=1)
@@ -60,9 +50,18 @@ def _ids(path: str) -> _Ids:
     return _Ids(path)
 
 
-def token_ids(text: str, path: str) -> bytes:
-    """Token ids of one text as little-endian unsigned 32-bit numbers."""
-    return b"".join(map(_ids(path).__getitem__, text.replace("\n", " ").split(" ")))
+def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[memoryview]:
+    """Each text's token ids and ``end_id``, as little-endian unsigned 32-bit numbers."""
+    for some in text_slices(texts):
+        words, levels = _ids(path).splitter.words(some)
+        known = [*map(_ids(path).ids.__getitem__, words)]
+        offsets, ids = np.append(0, np.cumsum([len(k) // 4 for k in known])), np.frombuffer(b"".join(known), "<u4")
+        for places, ends in levels:
+            found = pa.LargeListArray.from_arrays(offsets, ids).take(pa.array(places))
+            offsets, ids = found.offsets.to_numpy()[np.append(0, ends)], found.values.to_numpy()
+        closed = memoryview(np.insert(ids, offsets[1:], end_id).astype("<u4")).cast("B")
+        edges = (4 * (offsets + np.arange(len(offsets)))).tolist()
+        yield from (closed[a:b] for a, b in zip(edges, edges[1:]))
 
 
 def tokenised_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer: str,
@@ -71,14 +70,12 @@ def tokenised_pieces(docs: DataFrame, max_tokens: int, end_id: int, tokenizer: s
 
     Only documents longer than a sequence are cut.  Null text counts as empty.
     """
-    end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for i, text in enumerate(batch.column(1)):
-                ids = token_ids(text.as_py() or "", tokenizer) + end
+            for i, ids in enumerate(token_ids(batch.column(1), tokenizer, end_id)):
                 for start in range(0, len(ids), 4 * max_tokens):
                     part = ids[start:start + 4 * max_tokens]
                     rows.append((i, start // (4 * max_tokens), start // 4, len(part) // 4, zlib.crc32(part)))

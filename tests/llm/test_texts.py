@@ -2,9 +2,12 @@
 
 import os
 import re
+import time
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -93,10 +96,24 @@ def test_tokens_and_packing_agree_with_the_library(spark):
     length = Counter()
     for r in packed:
         length[r.doc_id] += r.length
+        part = [*ids[r.doc_id], 1][r.start:r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
     assert length == {doc: len(x) + 1 for doc, x in ids.items()}
     assert len(used) <= sum(length.values()) / 512 + 2
 
 
+def test_text_without_spaces_is_not_remembered():
+    random = np.random.default_rng(6)
+    lines = ["".join(map(chr, random.integers(0x4E00, 0x9FA5, 2000))) for _ in range(200)]
+    texts_ = pa.array([*lines, "a few words", None, "<|endoftext|>'s\u3000it's\t1\x1c2"])
+    library = Tokenizer.from_file(PATH)
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts_.to_pylist()]
+    assert token_counts.count_texts(texts_, PATH).tolist() == [len(x) for x in want]
+    assert [np.frombuffer(x, "<u4").tolist() for x in packing.token_ids(texts_, PATH, 1)] == [[*x, 1] for x in want]
+    for memory in (token_counts._counter(PATH).counts, packing._ids(PATH).ids):
+        assert max(map(len, memory)) <= token_counts.REMEMBERED_LENGTH
+
+
 def test_packing_keeps_all_three_capacities():
     lengths = np.array([30, 30, 20, 20, 10, 10, 5, 5, 5])
     sequence, _ = packing.best_fit(lengths, max_tokens=60, max_docs=3, max_cost=1500)
@@ -115,11 +132,43 @@ def test_mix_meets_its_targets(spark):
         target[r.source] = r.target
         assert r.target <= 3 * r.source_size
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
-    mixed = mixing.mixed(docs, [1, 2, 3])
+    mixed = mixing.mixed(docs, [1, 2, 3], cut_above=0)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text or "")) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_targets_share_the_excess_of_full_sources(spark):
+    docs = documents(spark, [(i, "w " * n, s) for i, (n, s) in enumerate(
+        [(100, "a"), (900, "a"), (40, "b"), (2000, "c"), (60, None)])])
+    rows = mixing.words_taken(docs, [1, 2, 3]).join(docs.select("doc_id", "source"), "doc_id").collect()
+    size, weight = {"a": 1000, "b": 40, "c": 2000, None: 60}, {"a": 1, "b": 2, "c": 3, None: 1}
+    target, free = {}, set(size)
+    while True:  # sources that reach three times their size stop, the others share what is left
+        level = (3100 - sum(target.values())) / sum(weight[s] for s in free)
+        full = {s for s in free if weight[s] * level > 3 * size[s]}
+        if not full:
+            break
+        target |= {s: 3 * size[s] for s in full}
+        free -= full
+    target |= {s: weight[s] * level for s in free}
+    assert {r.source: round(r.target, 6) for r in rows} == {s: round(t, 6) for s, t in target.items()}
+
+
+def test_mixed_documents_stay_whole(spark):
+    random = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(random.integers(1, 60))), f"s{i % 3}") for i in range(400)]
+    docs = documents(spark, rows + [(None, "no id", "s1"), (500, None, None)])
+    mixed = mixing.mixed(docs, [1, 2, 3]).collect()
+    assert {r.text for r in mixed} <= {r[1] for r in rows} | {"no id", None}
+    words = Counter()
+    for r in mixed:
+        words[r.source] += len(WORD.findall(r.text or ""))
+    target = {r.source: r.target for r in mixing.words_taken(docs, [1, 2, 3])
+              .join(docs.select("doc_id", "source"), "doc_id").collect()}
+    assert all(abs(words[s] - t) <= 30 for s, t in target.items())
+    assert mixing.mixed(docs.limit(0), [1, 2, 3]).count() == 0
+
+
 def test_shards_are_the_best_consecutive_cut(spark):
     sizes = [7, 2, 5, 10, 8, 1, 1]
     best = min(max(sum(sizes[:a]), sum(sizes[a:b]), sum(sizes[b:])) for a in range(8) for b in range(a, 8))
@@ -134,6 +183,37 @@ def test_shards_are_the_best_consecutive_cut(spark):
     assert all(len(s) == 1 for s in by_text.values())
 
 
+def plain_patterns(text):
+    """The same definition with one pattern per kind."""
+    spans = []
+    for kind, pattern in {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
+                          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}.items():
+        for match in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", match[0])
+            luhn = sum(sum(map(int, str(int(d) * (1 + i % 2)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in match[0].split(".")),
+                    "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]:
+                spans.append((match.start(), private_data.KINDS.index(kind), match.end()))
+    return sorted(spans)
+
+
+def test_pattern_spans_equal_plain_patterns():
+    random = np.random.default_rng(7)
+    parts = ["a", "b.c", "@", "x@y.de", ".", "-", " ", "+", "4", "42", "192.168.0.1", "4111 1111 1111 1111", "+49 170", "(0)", "é"]
+    for _ in range(3000):
+        text = "".join(random.choice(parts, 14))
+        assert private_data.pattern_spans(text)[0] == plain_patterns(text), text
+
+
+def test_long_runs_of_digits_take_linear_time():
+    text = "write to jo@example.com " + "1 2 " * 250_000 + "x"  # made up for the test
+    found, failed = private_data.pattern_spans(text)
+    began = time.process_time()
+    private_data.nodes_of(text, found, failed)
+    assert time.process_time() - began < 1
+
+
 def test_private_data_patterns_and_repeats():
     # Made up for the test: no real person's data.
     text = ("write to jo.do@mail.example.com or call +49 (170) 555-0142, from 10.20.30.40 not 10.20.30.400, "
