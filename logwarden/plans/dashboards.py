@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.operators import dashboards as ops
+from logwarden.operators.fulltext import ranked_search, start_indexing
 from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_archive, search_topic
 from logwarden.plans.common import log_records
@@ -16,6 +17,7 @@ from logwarden.plans.sqltext import RECORD_FIELDS
 from logwarden.schemas import ARCHIVE
 from logwarden.session import new_run_dir, stage
 from logwarden.sources.sinks import write_archive
+from logwarden.streaming.runner import await_all
 
 #: The archiving clock: the time of stored documents that carry none.
 ARCHIVED_AT = "2026-03-10T00:00:00Z"
@@ -114,6 +116,24 @@ def archive_search_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                           ts("2026-03-08T12:00:00Z"), ts("2026-03-10T12:00:00Z"))
 
 
+#: Saved full-text searches: an attacking address, tampering with accounts, and new database users.
+RANKED_SEARCHES = ["203.0.113.66 198.51.100.7 root sshd", "etc shadow sudoers.d", "postgres useradd chmod 192.0.2.44"]
+
+
+def ranked_archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best documents of the archive for each saved search, found through a word index.
+
+    The archive's files are indexed a few at a time, as they would be while it
+    grows.
+    """
+    root = new_run_dir(spark, "ranked-search")
+    clock = F.lit(ARCHIVED_AT).cast("timestamp")
+    write_archive(archive_documents(log_records(spark, data_dir), now=clock), f"{root}/documents")
+    added = spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", 64).parquet(f"{root}/documents")
+    await_all([start_indexing(added, f"{root}/index", f"{root}/progress", available_now=True)])
+    return ranked_search(spark.read.schema(ARCHIVE).parquet(f"{root}/documents"), f"{root}/index", RANKED_SEARCHES)
+
+
 # Reference SQL (DuckDB) for the exact dashboard tables.
 
 def _bucket(col: str, seconds: int) -> str:
