@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from logwarden.plans import dashboards, detections, hosttext, records, registry, streams
+from logwarden.plans import dashboards, detections, hosttext, investigations, records, registry, streams
 
-_MODULES = (detections, records, hosttext, registry, dashboards, streams)
+_MODULES = (detections, records, hosttext, registry, dashboards, investigations, streams)
 
 
 def jobs() -> dict:

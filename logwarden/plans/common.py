@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.schemas import (
-    AGENT_REGISTRY_TEXT, AGENT_REQUESTS, HOST_LINES, RAW_TOPIC,
+    AGENT_REGISTRY_TEXT, AGENT_REQUESTS, HOST_LINES, NETWORK_RANGES, RAW_TOPIC,
 )
 from logwarden.sources.tables import read_table
 
@@ -20,6 +20,16 @@ def watch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_records", RAW_TOPIC)
 
 
+def case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw record topic of the hosts under investigation."""
+    return read_table(spark, data_dir, "case_records", RAW_TOPIC)
+
+
+def network_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watch list of networks."""
+    return read_table(spark, data_dir, "network_ranges", NETWORK_RANGES)
+
+
 def host_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines read on the agents."""
     return read_table(spark, data_dir, "host_lines", HOST_LINES)

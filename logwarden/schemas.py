@@ -52,6 +52,11 @@ AGENT_REGISTRY_TEXT = T.StructType([
     T.StructField("registeredAt", S), T.StructField("lastHeartbeat", S),
 ])
 
+#: A watch list of networks in CIDR notation.
+NETWORK_RANGES = T.StructType([
+    T.StructField("range_id", L), T.StructField("cidr", S), T.StructField("kind", S),
+])
+
 #: The registry as typed rows.
 REGISTRY_COLUMNS = ["agent_ip", "hostname", "os", "version", "arch",
                     "registered_at", "last_heartbeat"]

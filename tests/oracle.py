@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_records", "host_lines", "agent_requests", "agent_registry")
+TABLES = ("log_records", "host_lines", "agent_requests", "agent_registry", "case_records")
 
 
 def duck(folder: str):
