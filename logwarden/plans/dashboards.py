@@ -17,6 +17,7 @@ from logwarden.plans.sqltext import RECORD_FIELDS
 from logwarden.schemas import ARCHIVE
 from logwarden.session import new_run_dir, stage
 from logwarden.sources.sinks import write_archive
+from logwarden.sources.tiled_archive import read_tiles, write_tiles
 from logwarden.streaming.runner import await_all
 
 #: The archiving clock: the time of stored documents that carry none.
@@ -134,6 +135,17 @@ def ranked_archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_search(spark.read.schema(ARCHIVE).parquet(f"{root}/documents"), f"{root}/index", RANKED_SEARCHES)
 
 
+def host_or_hour_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One host's whole history and one hour of the whole fleet, from an archive laid out for both."""
+    path, clock = f"{new_run_dir(spark, 'tiled-archive')}/archive", F.lit(ARCHIVED_AT).cast("timestamp")
+    write_tiles(archive_documents(log_records(spark, data_dir), now=clock), path)
+    since, until = (F.lit(f"2026-03-04T{hour}:00:00Z").cast("timestamp") for hour in (10, 11))
+    found = {"host": read_tiles(spark, path, host="10.250.0.2"), "hour": read_tiles(spark, path, since=since, until=until)}
+    host, hour = (rows.select(F.lit(name).alias("search"), "partition", "offset", "at_time", "doc")
+                  for name, rows in found.items())
+    return host.unionByName(hour)
+
+
 # Reference SQL (DuckDB) for the exact dashboard tables.
 
 def _bucket(col: str, seconds: int) -> str:
