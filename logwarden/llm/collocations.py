@@ -7,25 +7,30 @@ all its one-word extensions, for all phrases of one length at once.  The counts
 of all shards are then added up.
 
 A phrase cannot be more frequent than its parts.  So word pairs are counted only
-where both words are frequent in the whole corpus, and longer phrases only where
-all their pairs are; every shard learns which of its own words and pairs remain.
+where both words are frequent in the whole corpus, triples where both pairs are,
+and longer phrases where all triples are; every shard learns which of its own
+phrases remain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.session import stage
 
-#: Words after which a task closes its shards.
-SHARD_WORDS = 1 << 20
+#: Words after which a task closes a shard, and words that its open shards of all languages hold at most.
+SHARD_WORDS, OPEN_WORDS = 3 << 19, 3 << 20
+#: Bits of a word's number within its shard.
+NUMBER_BITS = 24
 #: Bytes of a text that are split into words at a time, up to the next end of a piece.
 SLICE = 1 << 22
 #: Characters that end a piece of text; no phrase crosses them.
@@ -39,8 +44,9 @@ class _Shard:
     def __init__(self):
         self.numbers: dict[bytes, int] = {b".": 0}
         self.texts: list[np.ndarray] = []
+        self.size = 0
 
-    def add(self, pieces: bytes) -> int:
+    def add(self, pieces: bytes) -> None:
         numbers, found = self.numbers, []
         for word in pieces.replace(b".", b" . ").split():
             number = numbers.get(word)
@@ -49,7 +55,18 @@ class _Shard:
             found.append(number)
         found.append(0)
         self.texts.append(np.array(found, np.int32))
-        return len(found)
+        self.size += len(found)
+
+
+def packed(text: np.ndarray) -> bytes:
+    """Word numbers compressed, byte by byte: the higher bytes are mostly alike."""
+    return zstandard.compress(text.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The word numbers that :func:`packed` was given."""
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(octets.T).view("<i4").ravel()
 
 
 def slices(text: bytes) -> Iterator[bytes]:
@@ -64,28 +81,30 @@ def slices(text: bytes) -> Iterator[bytes]:
 def numbered_shards(docs: DataFrame, text_col: str, group_col: str, no_group: str) -> DataFrame:
     """``shard, lang, text, words, counts``: texts as word numbers, with the words and their counts by number."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, size, open_ = TaskContext.get().partitionId() << 32, 0, {}
+        shard, open_ = TaskContext.get().partitionId() << 16, {}
 
-        def close() -> Iterator[pa.RecordBatch]:
+        def close(lang: str) -> pa.RecordBatch:
             nonlocal shard
-            for lang, held in open_.items():
-                text = np.concatenate(held.texts)
-                counts = np.bincount(text, minlength=len(held.numbers))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), pa.array([lang]), pa.array([text.tobytes()]),
-                     pa.array([list(held.numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
-                     pa.array([counts], pa.list_(pa.int64()))], ["shard", "lang", "text", "words", "counts"])
-                shard += 1
-            open_.clear()
+            held = open_.pop(lang)
+            text = np.concatenate(held.texts)
+            counts = np.bincount(text, minlength=len(held.numbers))
+            shard += 1
+            return pa.RecordBatch.from_arrays(
+                [pa.array([shard]), pa.array([lang]), pa.array([packed(text)]),
+                 pa.array([list(held.numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
+                 pa.array([counts], pa.list_(pa.int64()))], ["shard", "lang", "text", "words", "counts"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                for part_of_text in slices(text.as_py() or b""):
-                    size += open_.setdefault(lang, _Shard()).add(part_of_text)
-                    if size >= SHARD_WORDS:
-                        yield from close()
-                        size = 0
-        yield from close()
+                for some in slices(text.as_py() or b""):
+                    held = open_.setdefault(lang, _Shard())
+                    held.add(some)
+                    if held.size >= SHARD_WORDS:
+                        yield close(lang)
+                    elif sum(other.size for other in open_.values()) >= OPEN_WORDS:
+                        yield close(max(open_, key=lambda name: open_[name].size))
+        for lang in [*open_]:
+            yield close(lang)
 
     return docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit(no_group)).alias("lang"),
                        F.col(text_col).alias("text")) \
@@ -102,20 +121,21 @@ class PhraseIndex:
     """
 
     def __init__(self, text: np.ndarray, longest: int):
+        self.text, self.depth = text, longest - 1
         self.size, self.words = len(text), int(text.max(initial=0)) + 1
-        self.sides = [self._side(text, longest - 1), self._side(text[::-1], longest - 1)]
+        self.side = lru_cache(maxsize=2)(self._side)
 
-    def _side(self, text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    def _side(self, side: int) -> tuple[np.ndarray, np.ndarray]:
         """The word before every sorted suffix (the transform), and all (word, place) pairs of it in order."""
-        order = np.arange(self.size)
-        for ahead in range(depth - 1, -1, -1):
+        text, order = self.text[::-1] if side else self.text, np.arange(self.size)
+        for ahead in range(self.depth - 1, -1, -1):
             order = order[np.argsort(np.roll(text, -ahead)[order], kind="stable")]
         before = np.roll(text, 1)[order].astype(np.int64)
         return before, np.sort(before * self.size + np.arange(self.size))
 
     def single_words(self) -> tuple[np.ndarray, np.ndarray]:
         """All words of the text as phrases of one word: the phrases and their intervals."""
-        counts = np.bincount(self.sides[0][0], minlength=self.words)
+        counts = np.bincount(self.text, minlength=self.words)
         start = np.cumsum(counts) - counts
         word = np.flatnonzero(counts)
         word = word[word > 0]
@@ -123,7 +143,7 @@ class PhraseIndex:
 
     def extended(self, phrases: np.ndarray, intervals: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
         """Every extension by one word: to the left for ``side`` 0, to the right for 1."""
-        before, ranked = self.sides[side]
+        before, ranked = self.side(side)
         start, size = intervals[:, side], intervals[:, 2]
         first = np.cumsum(size) - size
         place = np.arange(size.sum()) + np.repeat(start - first, size)
@@ -156,62 +176,55 @@ def phrase_counts(index: PhraseIndex, shortest: int, longest: int) -> Iterator[t
             yield phrases, intervals[:, 2]
 
 
-def _rows(shard: int, lang: str, found: Iterator[tuple[np.ndarray, np.ndarray]], names: pa.Array) -> pa.Table:
-    """Counted phrases as rows; ``names`` holds the words by number."""
-    parts = []
-    for phrases, counts in found:
-        text = pc.binary_join_element_wise(*[names.take(pa.array(c)) for c in phrases.T], " ")
-        parts.append(pa.table({
-            "shard": np.full(len(counts), shard), "lang": pa.repeat(lang, len(counts)),
-            "length": np.full(len(counts), phrases.shape[1], np.int32), "phrase": text,
-            "first": phrases[:, 0], "second": phrases[:, 1], "count": counts}))
-    return pa.concat_tables(parts).select(ROW_NAMES)
-
-
-ROWS = "shard long, lang string, length int, phrase string, first long, second long, count long"
-ROW_NAMES = [c.split()[0] for c in ROWS.split(", ")]
-_NO_ROWS = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("length", pa.int32()), ("phrase", pa.string()),
-                      ("first", pa.int64()), ("second", pa.int64()), ("count", pa.int64())]).empty_table()
-
-
-def _names(numbers: np.ndarray, words: pa.Array) -> pa.Array:
-    """An array that holds each word at its number."""
-    place = np.full(int(numbers.max(initial=0)) + 1, -1)
-    place[numbers] = np.arange(len(numbers))
-    return words.take(pa.array(place, mask=place < 0))
-
-
-def pairs_of_frequent_words(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Counts of word pairs in one shard, of its frequent words only."""
-    if not len(shard) or not len(known):
-        return _NO_ROWS
-    numbers = known["first"].to_numpy()
-    names = _names(numbers, known["phrase"].combine_chunks())
-    text = np.frombuffer(shard["text"][0].as_py(), np.int32)
-    frequent = np.zeros(text.max(initial=0) + 1, bool)
-    frequent[numbers] = True
-    joined = frequent[text] & np.append(frequent[text[1:]], False)
-    index = PhraseIndex(cut_between(text, joined), 2)
-    return _rows(shard["shard"][0].as_py(), shard["lang"][0].as_py(), phrase_counts(index, 2, 2), names)
-
-
-def phrases_of_frequent_pairs(shard: pa.Table, known: pa.Table, longest: int) -> pa.Table:
-    """Counts of phrases from three words in one shard, where all their pairs are frequent."""
-    if not len(shard) or not len(known):
-        return _NO_ROWS
-    first, second = known["first"].to_numpy(), known["second"].to_numpy()
-    words = pc.split_pattern(known["phrase"].combine_chunks(), " ").flatten()
-    names = _names(np.stack([first, second], axis=1).ravel(), words)
-    text = np.frombuffer(shard["text"][0].as_py(), np.int32).astype(np.int64)
-    size = int(text.max(initial=0)) + 1
-    joined = np.append(np.isin(text[:-1] * size + text[1:], first * size + second), False)
-    index = PhraseIndex(cut_between(text, joined), longest)
-    return _rows(shard["shard"][0].as_py(), shard["lang"][0].as_py(), phrase_counts(index, 3, longest), names)
+def places_of(text: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Whether one of some phrases of equal length starts at each place of a text."""
+    size = int(max(text.max(initial=0), phrases.max(initial=0))) + 1
+    known, names = np.unique(phrases[:, 0], return_inverse=True)
+    here = text.astype(np.int64)
+    for k in range(phrases.shape[1]):
+        if k:  # phrases so far and the next word, named anew
+            here = np.where(here < 0, -1, here * size + np.append(text[k:], np.zeros(k, text.dtype)))
+            known, names = np.unique(names * size + phrases[:, k], return_inverse=True)
+        at = np.searchsorted(known, here).clip(max=len(known) - 1)
+        here = np.where(known[at] == here, at, -1)
+    return here >= 0
+
+
+COUNTED = "shard long, phrase array<long>, count long"
+_COUNTED = pa.schema([("shard", pa.int64()), ("phrase", pa.list_(pa.int64())), ("count", pa.int64())])
+
+
+def count_in_shard(shard: pa.Table, known: pa.Table, shortest: int, longest: int) -> pa.Table:
+    """Counts of a shard's phrases all of whose parts of ``shortest - 1`` words are ``known``.
+
+    ``known`` holds the shard's frequent words, by number, and its frequent phrases
+    of that length.  Phrases are lists of words' corpus-wide ids.
+    """
+    words = known.filter(pc.is_valid(known["number"]))
+    phrases = known.filter(pc.equal(pc.list_value_length(known["phrase"]), shortest - 1))
+    if not len(shard) or not len(phrases):
+        return _COUNTED.empty_table()
+    ids, numbers = words["phrase"].combine_chunks().flatten().to_numpy(), words["number"].to_numpy()
+    order = np.argsort(ids)
+    parts = phrases["phrase"].combine_chunks().flatten().to_numpy()
+    parts = numbers[order][np.searchsorted(ids[order], parts)].reshape(-1, shortest - 1)
+    text = unpacked(shard["text"][0].as_py())
+    starts = places_of(text, parts)
+    joined = starts & np.append(starts[1:], False)  # two of them, one word apart, make a longer phrase
+    for _ in range(shortest - 2):
+        joined[1:] |= joined[:-1]
+    by_number = np.zeros(int(numbers.max()) + 1, np.int64)
+    by_number[numbers] = ids
+    index, tables = PhraseIndex(cut_between(text, joined), longest), []
+    for found, counts in phrase_counts(index, shortest, longest):
+        lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], by_number[found].ravel())
+        tables.append(pa.table([np.full(len(found), shard["shard"][0].as_py()), lists, counts], _COUNTED))
+    return pa.concat_tables(tables)
 
 
 def frequent_only(counted: DataFrame, least: int) -> DataFrame:
     """Shards' counts with the corpus-wide ``total`` of each phrase, for phrases that reach ``least``."""
-    total = F.sum("count").over(Window.partitionBy("lang", "phrase"))
+    total = F.sum("count").over(Window.partitionBy("phrase"))
     return counted.withColumn("total", total).where(F.col("total") >= least)
 
 
@@ -224,20 +237,33 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     occurrences count.  Each language is counted for itself, null as ``no_group``.
     """
     shards = stage(numbered_shards(docs, text_col, group_col, no_group), "numbered-texts")
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("first", "word")) \
-        .where("first > 0").select("shard", "lang", F.lit(1).alias("length"), F.col("word.words").alias("phrase"),
-                                   F.col("first").cast("long"), F.lit(None).cast("long").alias("second"),
-                                   F.col("word.counts").alias("count"))
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    texts = shards.select("shard", "lang", "text").groupBy("shard")
-    known_words = stage(frequent_only(words, least), "frequent-words")
-    pairs = texts.cogroup(known_words.groupBy("shard")).applyInArrow(pairs_of_frequent_words, ROWS)
-    known_pairs = stage(frequent_only(pairs, least), "frequent-pairs")
-    longer = texts.cogroup(known_pairs.groupBy("shard")) \
-        .applyInArrow(lambda shard, known: phrases_of_frequent_pairs(shard, known, longest), ROWS)
-    longer = longer.groupBy("lang", "length", "phrase").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
-    shorter = known_words.unionByName(known_pairs).select("lang", "length", "phrase", "total").distinct()
-    return stage(shorter.unionByName(longer), "frequent-phrases"), stage(sizes, "words-by-language")
+    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "word")) \
+        .where("number > 0").select("shard", "lang", "number", "word.words", F.col("word.counts").alias("count"))
+    sizes = stage(words.groupBy("lang").agg(F.sum("count").alias("n")), "words-by-language")
+    # A word's id is its number in the first shard that has it.
+    same, own = Window.partitionBy("lang", "words"), F.shiftleft("shard", NUMBER_BITS) + F.col("number")
+    known = stage(words.withColumn("total", F.sum("count").over(same)).withColumn("id", F.min(own).over(same))
+                  .where(F.col("total") >= least), "frequent-words")
+    names = known.where(F.col("id") == own).select("lang", "id", F.col("words").alias("word"), "total")
+    numbers = known.select("shard", "number", F.array("id").alias("phrase"))
+    texts, parts, found = shards.select("shard", "text").groupBy("shard"), numbers, []
+    for shortest in range(2, min(longest, 4) + 1):
+        last = longest if shortest == 4 else shortest
+        counted = texts.cogroup(parts.groupBy("shard")) \
+            .applyInArrow(partial(count_in_shard, shortest=shortest, longest=last), COUNTED)
+        if last == longest:
+            totals = counted.groupBy("phrase").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
+        else:
+            frequent = stage(frequent_only(counted, least), "frequent-phrases")
+            parts = numbers.unionByName(frequent.select("shard", "phrase"), allowMissingColumns=True)
+            totals = frequent.select("phrase", "total").distinct()
+        found.append(totals)
+    spelled = reduce(DataFrame.unionByName, found).select("phrase", "total", F.posexplode("phrase").alias("at", "id")) \
+        .join(names.select("lang", "id", "word"), "id").groupBy("phrase", "total") \
+        .agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words")) \
+        .select("lang", F.size("words").alias("length"), F.array_join("words.word", " ").alias("phrase"), "total")
+    single = names.select("lang", F.lit(1).alias("length"), F.col("word").alias("phrase"), "total")
+    return stage(single.unionByName(spelled), "phrases"), sizes
 
 
 def part(phrase: Column, start: int | Column, length: int | Column) -> Column:
