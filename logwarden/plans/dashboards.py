@@ -10,7 +10,7 @@ from logwarden.operators import dashboards as ops
 from logwarden.operators.fulltext import ranked_search, start_indexing
 from logwarden.operators.records import archive_documents, decode_events, parse_cpu_metrics
 from logwarden.operators.search import search_archive, search_topic
-from logwarden.plans.common import log_records
+from logwarden.plans.common import ARCHIVED_AT, log_records
 from logwarden.plans.detections import _RULES_CTE, topic_alerts
 from logwarden.plans.records import PARSE_CPU_METRICS_SQL
 from logwarden.plans.sqltext import RECORD_FIELDS
@@ -20,9 +20,6 @@ from logwarden.sources.sinks import write_archive
 from logwarden.sources.tiled_archive import read_tiles, write_tiles
 from logwarden.streaming.runner import await_all
 
-#: The archiving clock: the time of stored documents that carry none.
-ARCHIVED_AT = "2026-03-10T00:00:00Z"
-
 
 def events_per_type_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events per minute and type, with process CPU mean and peak."""
