@@ -88,13 +88,18 @@ def json_record(text: Column, fields: Mapping[str, T.DataType]) -> Column:
         return parsed
     # The parser passes over a repeated key's value of the wrong type.  Only
     # messages that show a numeric key twice take the second, exact reading.
-    repeated = reduce(or_, [F.substring_index(text, json.dumps(n), 2) != text for n in numbers])
+    repeated = reduce(or_, [_shows_twice(text, json.dumps(n)) for n in numbers])
     texts = F.from_json(text, T.StructType([T.StructField(n, T.StringType(), True) for n in fields]), STRICT_JSON)
     exact = F.struct(*[(_last_number(text, n, texts.getField(n), dtype) if n in numbers else texts.getField(n))
                        .alias(n) for n, dtype in fields.items()])
     return F.when(repeated, exact).otherwise(parsed)
 
 
+def _shows_twice(text: Column, key: str) -> Column:
+    """Whether a text holds ``key`` more than once; most texts lack it, which is quickly seen."""
+    return text.contains(key) & (F.octet_length(F.substring_index(text, key, 2)) < F.octet_length(text))
+
+
 def _last_number(text: Column, key: str, value: Column, dtype: T.DataType) -> Column:
     """The last value of a key as a number, NULL when that value is of another kind."""
     pattern = r"^-?[0-9]+$" if isinstance(dtype, T.IntegralType) else r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
