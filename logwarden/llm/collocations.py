@@ -22,13 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden.session import stage
 
 #: Words after which a task closes a shard, and words that its open shards of all languages hold at most.
-SHARD_WORDS, OPEN_WORDS = 3 << 19, 3 << 20
+SHARD_WORDS, OPEN_WORDS = 1 << 21, 1 << 22
 #: Bits of a word's number within its shard.
 NUMBER_BITS = 24
 #: Bytes of a text that are split into words at a time, up to the next end of a piece.
@@ -60,7 +60,7 @@ class _Shard:
 
 def packed(text: np.ndarray) -> bytes:
     """Word numbers compressed, byte by byte: the higher bytes are mostly alike."""
-    return zstandard.compress(text.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(text.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 5)
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -222,10 +222,19 @@ def count_in_shard(shard: pa.Table, known: pa.Table, shortest: int, longest: int
     return pa.concat_tables(tables)
 
 
+def same(*columns: str) -> WindowSpec:
+    """Rows with equal values.
+
+    They are sorted by a hash first, which is compared faster than texts and lists.
+    Rows dealt out by these columns before need not carry the hash.
+    """
+    return Window.partitionBy(F.xxhash64(*columns), *columns)
+
+
 def frequent_only(counted: DataFrame, least: int) -> DataFrame:
     """Shards' counts with the corpus-wide ``total`` of each phrase, for phrases that reach ``least``."""
-    total = F.sum("count").over(Window.partitionBy("phrase"))
-    return counted.withColumn("total", total).where(F.col("total") >= least)
+    total = F.sum("count").over(same("phrase"))
+    return counted.repartition("phrase").withColumn("total", total).where(F.col("total") >= least)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text",
@@ -241,9 +250,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
         .where("number > 0").select("shard", "lang", "number", "word.words", F.col("word.counts").alias("count"))
     sizes = stage(words.groupBy("lang").agg(F.sum("count").alias("n")), "words-by-language")
     # A word's id is its number in the first shard that has it.
-    same, own = Window.partitionBy("lang", "words"), F.shiftleft("shard", NUMBER_BITS) + F.col("number")
-    known = stage(words.withColumn("total", F.sum("count").over(same)).withColumn("id", F.min(own).over(same))
-                  .where(F.col("total") >= least), "frequent-words")
+    word, own = same("lang", "words"), F.shiftleft("shard", NUMBER_BITS) + F.col("number")
+    totals = words.repartition("lang", "words") \
+        .withColumn("total", F.sum("count").over(word)).withColumn("id", F.min(own).over(word))
+    known = stage(totals.where(F.col("total") >= least), "frequent-words")
     names = known.where(F.col("id") == own).select("lang", "id", F.col("words").alias("word"), "total")
     numbers = known.select("shard", "number", F.array("id").alias("phrase"))
     texts, parts, found = shards.select("shard", "text").groupBy("shard"), numbers, []
