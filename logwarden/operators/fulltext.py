@@ -1,8 +1,8 @@
 """Ranked full-text search over the archive, by a stored word index.
 
 The index holds one posting for each word of each document: how often the word
-occurs there, and how many words the document has.  Postings lie sorted by word,
-so a search reads only the parts of the index that can hold its words, and then
+occurs there, and how many words the document has.  In each file postings lie
+sorted by word, so a search reads only the pages that can hold its words, and then
 only the documents it returns.  Newly archived documents are added as another
 part; what is there already is never written again.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,8 @@ from logwarden.session import path_exists
 from logwarden.streaming.runner import with_trigger
 
 #: Runs of letters, digits and underscores, also across single dots between them.
-WORD = r"[\p{L}\p{Nd}_]+(?:\.[\p{L}\p{Nd}_]+)*"
+#: Possessive, as a shorter run is never wanted and going back takes time.
+WORD = r"[\p{L}\p{Nd}_]++(?:\.[\p{L}\p{Nd}_]++)*+"
 POSTINGS = "partition int, offset long, word string, times int, length int"
 PARTS = "documents long, words long"
 #: How fast further occurrences of a word in a document lose weight, and how much long documents do.
@@ -48,17 +49,24 @@ def document_words(archive: DataFrame) -> DataFrame:
 
 
 def add_to_index(archive: DataFrame, index: str, part: int) -> None:
-    """Index some archived documents as part number ``part``; a part written before is replaced."""
-    words = document_words(archive).select("partition", "offset", F.size("words").alias("length"), "words").persist()
-    postings = words.select("partition", "offset", "length", F.explode("words").alias("word")) \
-        .groupBy("partition", "offset", "length", "word").agg(F.count("*").cast("int").alias("times"))
-    postings.select(*[c.split()[0] for c in POSTINGS.split(", ")]) \
-        .repartitionByRange("word", "partition", "offset").sortWithinPartitions("word", "partition", "offset") \
+    """Index some archived documents as part number ``part``; a part written before is replaced.
+
+    Every task sorts and writes the postings of the documents that it reads, so
+    no posting moves between machines, and the documents are read once.
+    """
+    totals = Observation()
+    words = document_words(archive).select("partition", "offset", F.size("words").alias("length"), F.sort_array("words").alias("words")) \
+        .observe(totals, F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum("length"), F.lit(0)).alias("words"))
+    # Where each different word begins among the sorted ones; the next beginning tells how often it occurs.
+    starts = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i - 1)))
+    counted = F.transform("starts", lambda at, i: F.struct(
+        F.get("words", at).alias("word"), (F.coalesce(F.get("starts", i + 1), "length") - at).alias("times")))
+    words.where("length > 0").withColumn("starts", starts).select("partition", "offset", "length", F.inline(counted)) \
+        .select(*[c.split()[0] for c in POSTINGS.split(", ")]).sortWithinPartitions("word", "partition", "offset") \
         .write.mode("overwrite").parquet(f"{index}/postings/part={part}")
     # Written last: a part counts from when its totals are there.
-    words.agg(F.count("*").alias("documents"), F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("words")) \
+    archive.sparkSession.range(1, numPartitions=1).select(*[F.lit(totals.get[c]).cast("long").alias(c) for c in ("documents", "words")]) \
         .write.mode("overwrite").parquet(f"{index}/totals/part={part}")
-    words.unpersist()
 
 
 def start_indexing(archive: DataFrame, index: str, checkpoint: str, trigger: str | None = "1 minute",
@@ -88,7 +96,9 @@ def best_matches(spark: SparkSession, index: str, text: str, limit: int = 100) -
     totals = spark.read.schema(PARTS + ", part int").parquet(f"{index}/totals")
     size = totals.agg(F.sum("documents").alias("n"), F.sum("words").alias("words")).first()
     # Compared word by word, so that the filter reaches the files' statistics however many words there are.
-    found = postings.where(reduce(or_, [F.col("word") == word for word in words]))
+    # Documents of one part that share a place have their counts added up.
+    found = postings.where(reduce(or_, [F.col("word") == word for word in words])).repartition("partition", "offset") \
+        .groupBy("part", "partition", "offset", "length", "word").agg(F.sum("times").alias("times"))
     held = {r["word"]: r["n"] for r in found.groupBy("word").agg(F.count("*").alias("n")).collect()}
     if not held:
         return spark.createDataFrame([], "rank int, partition int, offset long, score double")
@@ -112,7 +122,8 @@ def ranked_search(archive: DataFrame, index: str, searches: list[str], limit: in
     hits = [(number, *hit) for number, text in enumerate(searches, 1)
             for hit in best_matches(spark, index, text, limit).collect()]
     found = spark.createDataFrame(hits, "search int, rank int, partition int, offset long, score double")
-    places = sorted({hit[2:4] for hit in hits})
-    wanted = reduce(or_, [(F.col("partition") == p) & (F.col("offset") == o) for p, o in places], F.lit(False))
+    # A set of offsets for each partition: a condition for each place would be tested on every row.
+    places = {p: sorted({hit[3] for hit in hits if hit[2] == p}) for p in {hit[2] for hit in hits}}
+    wanted = reduce(or_, [(F.col("partition") == p) & F.col("offset").isin(offsets) for p, offsets in places.items()], F.lit(False))
     return found.join(archive.where(wanted).select("partition", "offset", "doc"), ["partition", "offset"]) \
         .select("search", "rank", "partition", "offset", "score", "doc")

@@ -74,6 +74,19 @@ def test_new_documents_join_the_index_and_old_parts_stay(spark, tmp_path):
     assert {r.search for r in found} == {1, 2}
 
 
+def test_each_task_writes_the_sorted_postings_of_its_documents(spark, tmp_path):
+    raw = topic(spark, [{"message": f"b a b number{n % 7} a b"} for n in range(60)])  # made-up messages
+    archive = spark.createDataFrame(archive_documents(raw).select("partition", "offset", "doc").collect()).repartition(3)
+    add_to_index(archive, str(tmp_path), 0)
+    add_to_index(archive.where("false"), str(tmp_path), 1)
+    files = [spark.read.parquet(str(p)).collect() for p in (tmp_path / "postings" / "part=0").glob("*.parquet")]
+    assert len(files) == 3 and all([r.word for r in rows] == sorted(r.word for r in rows) for rows in files)
+    assert sum(len({r.offset for r in rows}) for rows in files) == 60
+    assert {(r.word, r.times, r.length) for rows in files for r in rows} == \
+        {("a", 2, 6), ("b", 3, 6)} | {(f"number{n}", 1, 6) for n in range(7)}
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/totals").collect())) == [(0, 0, 1), (60, 360, 0)]
+
+
 def test_a_search_filters_the_index_by_word(spark, data_root, tmp_path):
     raw = log_records(spark, f"{data_root}/sf0.001")
     add_to_index(archive_documents(raw), str(tmp_path), 0)
